@@ -1,0 +1,79 @@
+"""Per-key sequential rules: the contact cooldown and the request quota windows.
+
+Both rules depend on their own earlier decisions (an admitted attempt restarts the wait; a
+request opens a window only when none is open), so neither is a fixed window, a `lag` or
+a running count. They are evaluated per key over the key's rows sorted by (time, id) in a
+small pandas function, batch-wise with `applyInPandas` and in a stream with
+`applyInPandasWithState`, where the state of a key is its rows seen so far. Keeping the
+rows, not just the last decision, makes the result independent of arrival order: a late
+row re-decides its key.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
+
+COOLDOWN_DAYS = 7
+
+# request quota per policy: (requests allowed, window length)
+POLICIES = {
+    "login": (20, timedelta(minutes=15)),
+    "public": (30, timedelta(minutes=15)),
+    "agent_run": (5, timedelta(hours=1)),
+}
+
+
+def admit_attempts(times: np.ndarray, gap: np.timedelta64) -> np.ndarray:
+    """Admission flags for sorted attempt times (NaT refused, never counted)."""
+    admitted = np.zeros(len(times), dtype=bool)
+    last = None
+    for i, t in enumerate(times):
+        if np.isnat(t):
+            continue
+        if last is None or t - last > gap:
+            admitted[i] = True
+            last = t
+    return admitted
+
+
+def flag_requests(times: np.ndarray, quota: int, period: np.timedelta64) -> np.ndarray:
+    """Over-quota flags for sorted request times in fixed windows opened by the first request."""
+    flagged = np.zeros(len(times), dtype=bool)
+    start = None
+    count = 0
+    for i, t in enumerate(times):
+        if start is None or t >= start + period:
+            start, count = t, 1
+        else:
+            count += 1
+            flagged[i] = count > quota
+    return flagged
+
+
+def _naive_us(series: pd.Series) -> np.ndarray:
+    if getattr(series.dt, "tz", None) is not None:
+        series = series.dt.tz_convert("UTC").dt.tz_localize(None)
+    return series.to_numpy(dtype="datetime64[us]")
+
+
+def cooldown_frame(pdf: pd.DataFrame, days: int = COOLDOWN_DAYS) -> pd.DataFrame:
+    """Decide every attempt of one customer: columns id, customer_id, sent_at, admitted."""
+    pdf = pdf.drop_duplicates("id").sort_values(["sent_at", "id"], na_position="last", kind="mergesort")
+    times = _naive_us(pd.to_datetime(pdf["sent_at"]))
+    flags = admit_attempts(times, np.timedelta64(days * 86_400_000_000, "us"))
+    return pd.DataFrame({"id": pdf["id"].to_numpy(), "customer_id": pdf["customer_id"].to_numpy(),
+                         "sent_at": pdf["sent_at"].to_numpy(), "admitted": flags})
+
+
+def throttle_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decide every request of one (policy, client): columns seq, policy, client_key, flagged."""
+    pdf = pdf.drop_duplicates("seq").sort_values(["received_at", "seq"], kind="mergesort")
+    policy = pdf["policy"].iloc[0]
+    quota, period = POLICIES[policy]
+    times = _naive_us(pd.to_datetime(pdf["received_at"]))
+    flags = flag_requests(times, quota, np.timedelta64(int(period.total_seconds() * 1_000_000), "us"))
+    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "policy": pdf["policy"].to_numpy(),
+                         "client_key": pdf["client_key"].to_numpy(), "flagged": flags})
