@@ -411,7 +411,8 @@ def table_holds(requests: DataFrame, venue_tables: DataFrame) -> DataFrame:
 
 
 def _decoded(t):
-    return decode_requests(t["api_requests"])
+    from encore.sources.requests import decode_once
+    return decode_once(t["api_requests"])
 
 
 def run_form_validation(spark, location: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import empty_to_null, json_true, leading_decimal, leading_integer, non_empty
-from encore.sources.requests import body_fields, distinct_requests
+from encore.sources.requests import distinct_requests, with_body_fields
 from encore.sources.tables import TableSet
 
 ADMIN_PREFIX = "/admin/api/"
@@ -55,14 +55,13 @@ def admin_changes(requests: DataFrame) -> DataFrame:
     is_insert = (F.col("method") == "POST") & F.col("path").rlike(r"^/admin/api/(customers|events|promoters)$")
     is_update = (F.col("method") == "PUT") & F.col("path").rlike(r"^/admin/api/(customers|events|promoters)/[0-9]+$")
     is_status = (F.col("method") == "PUT") & F.col("path").rlike(status)
-    classified = reqs.filter(is_insert | is_update | is_status).select(
-        "seq", "received_at",
+    classified = with_body_fields(reqs.filter(is_insert | is_update | is_status)).select(
+        "seq", "received_at", "fields",
         F.when(is_status, F.regexp_extract("path", status, 1)).otherwise(F.regexp_extract("path", edit, 1)).alias(
             "target"),
         F.when(is_insert, F.lit("insert")).when(is_update, F.lit("update")).otherwise(F.lit("status")).alias("op"),
         F.when(is_status, F.regexp_extract("path", status, 2)).when(is_update, F.regexp_extract("path", edit, 3))
         .try_cast("long").alias("key_id"),
-        body_fields(F.col("body"), F.col("content_type")).alias("fields"),
     )
     missing = F.lit(False)
     for target, names in REQUIRED_FIELDS.items():

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import ingest
-from encore.sources.requests import decode_requests
+from encore.sources.requests import decode_once
 from encore.sources.tables import TableSet, local_path, write_parquet
 
 NEW_BOOKING_ID_BASE = 1_000_000_000_000
@@ -59,7 +59,7 @@ def public_requests(requests: DataFrame) -> DataFrame:
 def ingest_forms(requests: DataFrame, customers: DataFrame, events: DataFrame, promoters: DataFrame,
                  subscribers: DataFrame | None = None, links: DataFrame | None = None) -> FormIngestResult:
     """Run the whole public form ingest over one batch of the request log."""
-    decoded = decode_requests(public_requests(requests))
+    decoded = decode_once(public_requests(requests))
     validated = ingest.validate_forms(decoded).select("seq", F.col("reason").alias("_v_reason"))
     priced = ingest.price_bookings(decoded, events)
     reservations = ingest.ingest_reservations(decoded, promoters)

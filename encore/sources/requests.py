@@ -53,13 +53,10 @@ def json_fields(body) -> Column:
     return F.map_filter(parsed, lambda k, v: v.isNotNull())
 
 
-def form_fields(body) -> Column:
-    """Fields of a URL-encoded body; null when an escape does not decode.
-
-    The first occurrence of a repeated name wins.
-    """
+def form_entries(body) -> Column:
+    """(key, value) pairs of a URL-encoded body, each part decoded; null parts mark bad escapes."""
     parts = F.filter(F.split(body, "&"), lambda p: p != "")
-    entries = F.transform(
+    return F.transform(
         parts,
         lambda p: F.struct(
             F.try_url_decode(F.substring_index(p, "=", 1)).alias("key"),
@@ -67,15 +64,25 @@ def form_fields(body) -> Column:
             .otherwise(F.lit("")).alias("value"),
         ),
     )
+
+
+def entries_to_fields(entries) -> Column:
+    """A field map from decoded pairs; null when a part did not decode. The first occurrence
+    of a repeated name wins."""
+    entries = F.col(entries) if isinstance(entries, str) else entries
     decoded_ok = F.forall(entries, lambda e: e["key"].isNotNull() & e["value"].isNotNull())
-    keys = F.transform(entries, lambda e: e["key"])
     firsts = F.filter(
         entries,
-        lambda e, i: (e["key"] != "") & ~F.array_contains(F.slice(keys, 1, i), e["key"]),
+        lambda e, i: (e["key"] != "") & ~F.exists(F.slice(entries, 1, i), lambda prev: prev["key"] == e["key"]),
     )
     return F.when(decoded_ok, F.map_from_entries(firsts))
 
 
+def form_fields(body) -> Column:
+    """Fields of a URL-encoded body; null when an escape does not decode."""
+    return entries_to_fields(form_entries(body))
+
+
 def body_fields(body, content_type) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     content_type = F.col(content_type) if isinstance(content_type, str) else content_type
@@ -83,14 +90,21 @@ def body_fields(body, content_type) -> Column:
     return F.when(is_json, json_fields(body)).otherwise(form_fields(body))
 
 
+def with_body_fields(df: DataFrame, name: str = "fields") -> DataFrame:
+    """Add the decoded field map as `name`, parsing each body once."""
+    is_json = F.coalesce(F.lower(F.col("content_type")).startswith("application/json"), F.lit(False))
+    staged = df.withColumn("_entries", F.when(~is_json, form_entries(F.col("body"))))
+    return staged.withColumn(
+        name, F.when(is_json, json_fields(F.col("body"))).otherwise(entries_to_fields("_entries"))).drop("_entries")
+
+
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Decode every distinct request: kind, outcome, reject reason and field map.
 
     Rejections, in order: `too_large` (non-SMS public bodies over 10 KB), `malformed` (the
     body is not an object), `missing_field` (an SMS without From, To or Body).
     """
-    reqs = distinct_requests(requests).withColumn("kind", request_kind("path"))
-    reqs = reqs.withColumn("_fields", body_fields(F.col("body"), F.col("content_type")))
+    reqs = with_body_fields(distinct_requests(requests).withColumn("kind", request_kind("path")), "_fields")
     too_large = ~F.col("kind").isin("sms", "other") & (F.octet_length("body") > MAX_BODY_BYTES)
     sms_incomplete = (F.col("kind") == "sms") & ~F.forall(
         F.array(*[F.lit(f) for f in SMS_FIELDS]), lambda f: F.array_contains(F.map_keys("_fields"), f)
@@ -108,6 +122,18 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def decode_once(requests: DataFrame) -> DataFrame:
+    """Decoded requests written once to the checkpoint folder, for jobs that read them many times.
+
+    Parsing bodies is the costly part of every request job; checkpointing it cuts the
+    lineage so that each later branch scans decoded rows instead of parsing again, and a
+    lost executor does not force a re-parse.
+    """
+    from encore.sources.tables import ensure_checkpoint_dir
+    ensure_checkpoint_dir(requests.sparkSession)
+    return decode_requests(requests).checkpoint(eager=True)
+
+
 def request_decode(requests: DataFrame) -> DataFrame:
     return decode_requests(requests).select("seq", "kind", "outcome", "reason", "fields")
 

@@ -11,10 +11,16 @@ row re-decides its key.
 
 from __future__ import annotations
 
+import sys
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# the functions below run in Python workers; ship them by value so that workers need only
+# numpy and pandas, not this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COOLDOWN_DAYS = 7
 
@@ -77,3 +83,16 @@ def throttle_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     flags = flag_requests(times, quota, np.timedelta64(int(period.total_seconds() * 1_000_000), "us"))
     return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "policy": pdf["policy"].to_numpy(),
                          "client_key": pdf["client_key"].to_numpy(), "flagged": flags})
+
+
+def cooldown_with_state(key, frames, state):
+    """Stream step for one customer: the state holds the attempts seen so far (ids, times);
+    all of them are re-decided with the new ones and emitted."""
+    new = pd.concat(list(frames), ignore_index=True)[["id", "customer_id", "sent_at"]]
+    if state.exists:
+        ids, times = state.get
+        old = pd.DataFrame({"id": list(ids), "customer_id": key[0], "sent_at": pd.to_datetime(list(times))})
+        new = pd.concat([old, new], ignore_index=True) if len(new) else old
+    decided = cooldown_frame(new)
+    state.update((decided["id"].tolist(), [None if pd.isna(t) else t for t in pd.to_datetime(decided["sent_at"])]))
+    yield decided
