@@ -99,10 +99,11 @@ def ingest_forms(requests: DataFrame, customers: DataFrame, events: DataFrame, p
     pairs = ingest.referral_pairs(decoded, events, promoters).join(ids, "email").select(
         "promoter_id", "customer_id", "email", "referred_via", "created_at")
     new_links = pairs if links is None else pairs.join(links.select("promoter_id", "email"),
-                                                       ["promoter_id", "email"], "left_anti")
-    new_subscribers = ingest.ingest_subscribers(decoded, subscribers)
+                                                       ["promoter_id", "email"], "left_anti").select(*pairs.columns)
+    new_subscribers = ingest.ingest_subscribers(decoded)
     if subscribers is not None:
-        new_subscribers = new_subscribers.join(subscribers.select("email"), "email", "left_anti")
+        new_subscribers = new_subscribers.join(subscribers.select("email"), "email", "left_anti").select(
+            "email", "subscribed_at", "active")
     quarantine = outcomes.filter(F.col("outcome") == "rejected").join(
         decoded.select("seq", "received_at", "path", "body"), "seq")
 

@@ -65,8 +65,9 @@ def _naive_us(series: pd.Series) -> np.ndarray:
     return series.to_numpy(dtype="datetime64[us]")
 
 
-def cooldown_frame(pdf: pd.DataFrame, days: int = COOLDOWN_DAYS) -> pd.DataFrame:
+def cooldown_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     """Decide every attempt of one customer: columns id, customer_id, sent_at, admitted."""
+    days = COOLDOWN_DAYS
     pdf = pdf.drop_duplicates("id").sort_values(["sent_at", "id"], na_position="last", kind="mergesort")
     times = _naive_us(pd.to_datetime(pdf["sent_at"]))
     flags = admit_attempts(times, np.timedelta64(days * 86_400_000_000, "us"))
