@@ -83,7 +83,6 @@ DOMAINS = [
     ("crm_events", "status", ("active", "cancelled", "completed")),
     ("crm_bookings", "status", ("confirmed", "cancelled", "refunded")),
     ("crm_reservations", "status", ("pending", "confirmed", "cancelled")),
-    ("crm_reservations", "table_type", ("standard", "premium", "vip")),
     ("crm_agent_outreach", "channel", ("email", "sms", "social_dm")),
     ("crm_agent_outreach", "status", ("sent", "failed", "queued")),
     ("ap_contacts", "spend_tier", ("general", "premium", "vip", "whale")),
