@@ -122,3 +122,12 @@ def json_true(c) -> Column:
 def split_words(c) -> Column:
     """Words of a text separated by runs of Unicode white space, empty words removed."""
     return F.filter(F.split(col(c), r"(?U)\s+"), lambda w: w != "")
+
+
+def one_row(aggregated) -> Column:
+    """The single row of a global aggregate as a struct-valued scalar subquery.
+
+    Spark evaluates the subquery once and hands its value to every row, so no join (and no
+    nested-loop join on a constant key) is needed to attach a per-run figure.
+    """
+    return aggregated.select(F.struct(*aggregated.columns)).scalar()

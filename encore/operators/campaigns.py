@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.columns import DEFAULT_NOW, cut, dollars, first_non_empty, non_empty
+from encore.functions.columns import DEFAULT_NOW, cut, dollars, first_non_empty, non_empty, one_row
 from encore.functions.positions import with_group_position, with_position
 from encore.functions.templates import fill
 from encore.operators.listings import outreach_cooldown, recent_attended_titles, upcoming_events
@@ -254,7 +254,7 @@ def _upcoming_summary(upcoming: DataFrame, templates: dict) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("position", "_line"))), lambda s: s["_line"]).alias("_lines"),
         F.min_by("id", "position").alias("lead_event_id"),
         F.min_by("title", "position").alias("lead_title"),
-    ).filter(F.col("lead_event_id").isNotNull()).withColumn("_k", F.lit(1))
+    )
 
 
 def reengagement_copy(targets: DataFrame, upcoming: DataFrame, templates: dict | None = None) -> DataFrame:
@@ -264,8 +264,9 @@ def reengagement_copy(targets: DataFrame, upcoming: DataFrame, templates: dict |
     constant key by broadcast.
     """
     t = dict(REENGAGEMENT_TEMPLATES, **(templates or {}))
-    summary = _upcoming_summary(upcoming, t)
-    joined = targets.withColumn("_k", F.lit(1)).join(F.broadcast(summary), "_k")
+    summary = one_row(_upcoming_summary(upcoming, t))
+    joined = targets.select("id", "first_name", *[summary[c].alias(c) for c in (
+        "featured_event_ids", "_lines", "lead_event_id", "lead_title")]).filter(F.col("lead_event_id").isNotNull())
     name = F.coalesce("first_name", F.lit(""))
     intro = fill(t["email_intro"], first_name=name)
     return joined.select(
@@ -288,13 +289,13 @@ def reengagement_prompts(targets: DataFrame, customers: DataFrame, attended: Dat
     titles = attended.groupBy("customer_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "title"))), lambda s: s["title"]).alias(
             "recent_titles"))
-    up = upcoming.filter(F.col("position") <= UPCOMING_FOR_COPY).agg(
+    up = one_row(upcoming.filter(F.col("position") <= UPCOMING_FOR_COPY).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "title"))), lambda s: s["title"]).alias(
-            "upcoming_titles")).withColumn("_k", F.lit(1))
+            "upcoming_titles")))
     cust = customers.select("id", "vip_status", "total_spent_cents")
     base = (targets.select("id", "first_name", "days_since").join(cust, "id", "left")
             .join(titles, targets["id"] == titles["customer_id"], "left").drop("customer_id")
-            .withColumn("_k", F.lit(1)).join(F.broadcast(up), "_k", "left"))
+            .withColumn("upcoming_titles", up["upcoming_titles"]))
     recent = F.coalesce(F.col("recent_titles"), F.array().cast("array<string>"))
     upcoming_titles = F.coalesce(F.col("upcoming_titles"), F.array().cast("array<string>"))
     days = F.coalesce(F.col("days_since").cast("string"), F.lit("never"))
@@ -377,15 +378,16 @@ def reengagement_run(dormant: DataFrame, targets: DataFrame, outreach: DataFrame
     With no upcoming show the run is skipped: no outreach and 0 skipped. The failed-email
     list is capped at `max_failed_listed` addresses (the count of failures is in the log).
     """
-    found = dormant.agg(F.count(F.lit(1)).cast("int").alias("customers_found"), F.lit(1).alias("_k"))
-    n_targets = targets.agg(F.count(F.lit(1)).cast("int").alias("_targets"), F.lit(1).alias("_k"))
-    has_upcoming = upcoming.agg((F.count(F.lit(1)) > 0).alias("_has_upcoming"), F.lit(1).alias("_k"))
-    sent = outreach.agg(
-        F.count_if(F.col("status") == "sent").cast("int").alias("_sent"),
+    found = one_row(dormant.agg(F.count(F.lit(1)).cast("int").alias("customers_found")))
+    n_targets = one_row(targets.agg(F.count(F.lit(1)).cast("int").alias("n")))
+    has_upcoming = one_row(upcoming.agg((F.count(F.lit(1)) > 0).alias("b")))
+    sent = one_row(outreach.agg(
+        F.count_if(F.col("status") == "sent").cast("int").alias("n"),
         F.slice(F.array_sort(F.collect_set(F.when((F.col("status") == "failed") & (F.col("channel") == "email"),
-                                                  F.col("destination")))), 1, max_failed_listed).alias("_failed"),
-        F.lit(1).alias("_k"))
-    row = found.join(n_targets, "_k").join(has_upcoming, "_k").join(sent, "_k")
+                                                  F.col("destination")))), 1, max_failed_listed).alias("failed")))
+    row = dormant.sparkSession.range(1).select(
+        found["customers_found"].alias("customers_found"), n_targets["n"].alias("_targets"),
+        has_upcoming["b"].alias("_has_upcoming"), sent["n"].alias("_sent"), sent["failed"].alias("_failed"))
     return row.select(
         "customers_found",
         F.when(F.col("_has_upcoming"), F.col("customers_found") - F.col("_targets")).otherwise(F.lit(0)).alias("skipped"),
