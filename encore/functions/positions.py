@@ -58,9 +58,49 @@ def with_group_position(df: DataFrame, keys: list, order: list, limit: int | Non
 
     With a limit, Spark inserts a partial per-group top-k before the shuffle
     (`WindowGroupLimit`), so a hot group sends at most `limit` rows per task.
+
+    Without a limit a plain window would sort a hot group in one task. Instead the rows are
+    range-sorted by (keys, order), which cuts a hot group across several partitions, and
+    checkpointed; each row is numbered inside its (partition, group) run, and the rows of
+    the group in earlier partitions are added from a table of one row per partition.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.withColumn(name, F.row_number().over(w).cast("long"))
     if limit is not None:
-        out = out.filter(F.col(name) <= limit)
-    return out
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("long")).filter(F.col(name) <= limit)
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = F.struct(*[F.col(k) for k in keys])
+    tagged = (
+        df.sort(*[F.asc_nulls_first(k) for k in keys], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS))
+        .withColumn("_key", key)
+        .checkpoint(eager=True)
+    )
+    # per partition: first and last group, rows of the last group, all rows (one row per partition)
+    edges = tagged.groupBy("_part").agg(
+        F.min_by("_key", "_row").alias("_first"), F.max_by("_key", "_row").alias("_last"),
+        F.count(F.lit(1)).alias("_n"))
+    last_counts = tagged.join(edges.select("_part", F.col("_last").alias("_key")), ["_part", "_key"], "left_semi") \
+        .groupBy("_part").agg(F.count(F.lit(1)).alias("_n_last"))
+    stats = sorted(edges.join(last_counts, "_part").collect(), key=lambda r: r["_part"])
+    offsets = []
+    for i, r in enumerate(stats):
+        carried, j = 0, i - 1
+        while j >= 0 and stats[j]["_last"] == r["_first"]:
+            carried += stats[j]["_n_last"]
+            if stats[j]["_first"] != stats[j]["_last"]:
+                break
+            j -= 1
+        offsets.append((r["_part"], carried))
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _carried long").join(
+        edges.select("_part", "_first"), "_part")
+    within = Window.partitionBy("_part", *keys).orderBy("_row")
+    return (
+        tagged.withColumn("_i", F.row_number().over(within))
+        .join(F.broadcast(offset_df), "_part", "left")
+        .withColumn(name, (F.col("_i") + F.when(F.col("_key") == F.col("_first"), F.col("_carried"))
+                           .otherwise(F.lit(0))).cast("long"))
+        .drop("_part", "_row", "_key", "_i", "_carried", "_first")
+    )

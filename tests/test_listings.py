@@ -94,3 +94,15 @@ def test_positions_are_dense_across_many_partitions(spark):
     got = with_position(df, [F.desc("v"), F.asc("id")]).toPandas()
     want = got.sort_values(["v", "id"], ascending=[False, True]).reset_index(drop=True)
     assert list(want["position"]) == list(range(1, 5001))
+
+
+def test_group_positions_split_a_hot_group(spark):
+    from encore.functions.positions import with_group_position
+    # one key holds most rows, so the range sort cuts it across partitions
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 97).alias("k"),
+        (F.col("id") * 7919 % 6007).alias("v"), F.col("id")).repartition(11)
+    got = with_group_position(df, ["k"], [F.desc("v"), F.asc("id")]).toPandas()
+    want = got.sort_values(["k", "v", "id"], ascending=[True, False, True]).copy()
+    want["expected"] = want.groupby("k").cumcount() + 1
+    assert (want["position"] == want["expected"]).all()
