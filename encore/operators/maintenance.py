@@ -429,3 +429,28 @@ def run_settings_upsert(spark, location: str) -> DataFrame:
 
 def run_automation_mode(spark, location: str) -> DataFrame:
     return automation_mode(upsert_settings(settings_changes(TableSet(spark, location)["api_requests"])))
+
+
+_SETTINGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_requests WHERE method = 'POST' AND path = '/autopilot'),
+j AS (SELECT seq, received_at, body FROM r WHERE json_valid(body)),
+t AS (SELECT seq, received_at, body, json_type(body) AS top,
+             CASE WHEN json_type(body) = 'OBJECT' THEN json_type(body, '$.enabled') END AS e_type,
+             CASE WHEN json_type(body) = 'OBJECT' THEN json_type(body, '$.min_confidence') END AS c_type
+      FROM j),
+v AS (SELECT seq, received_at, CAST(json_extract(body, '$.enabled') AS BOOLEAN) AS enabled,
+             CAST(json_extract(body, '$.min_confidence') AS DOUBLE) AS min_confidence
+      FROM t WHERE e_type = 'BOOLEAN' AND c_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+last AS (SELECT * FROM v WHERE min_confidence BETWEEN 0 AND 1 ORDER BY seq DESC LIMIT 1)
+"""
+
+SETTINGS_UPSERT_SQL = _SETTINGS_SQL + """
+SELECT 'autopilot_mode' AS key, COALESCE((SELECT enabled FROM last), FALSE) AS enabled,
+       COALESCE((SELECT min_confidence FROM last), 0.82) AS min_confidence,
+       (SELECT received_at FROM last) AS updated_at
+"""
+
+AUTOMATION_MODE_SQL = _SETTINGS_SQL + """
+SELECT COALESCE((SELECT enabled FROM last), FALSE) AS enabled,
+       COALESCE((SELECT min_confidence FROM last), 0.82) AS min_confidence
+"""

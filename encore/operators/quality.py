@@ -93,59 +93,109 @@ DOMAINS = [
 ]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical rows once; map columns are compared by their sorted entries."""
-    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
-    if not maps:
-        return df.distinct()
-    keyed = df
-    for m in maps:
-        keyed = keyed.withColumn("_m_" + m, F.to_json(F.array_sort(F.map_entries(m))))
-    others = [c for c in df.columns if c not in maps]
-    return keyed.dropDuplicates(others + ["_m_" + m for m in maps]).select(*df.columns)
-
-
 def _violations(df: DataFrame, table: str, rule: str, columns: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_key"),
                      F.lit(rule).alias("rule"), F.lit(columns).alias("columns"))
 
 
 def constraint_violations(tables: TableSet) -> DataFrame:
-    """Every row breaking a declared rule, once per (table, row, rule, columns)."""
+    """Every row breaking a declared rule, once per (table, row, rule, columns).
+
+    Each table is scanned once for its row rules (not-null and value domains, evaluated
+    together into an array of broken rules and exploded), once for ids whose rows differ
+    (one aggregate per id over a hash of the whole row) and once for its unique keys (all
+    keys of a table stacked into one aggregate). Foreign keys are anti joins against the
+    parent's ids. No table is de-duplicated as a whole: repeated identical rows collapse in
+    the final `distinct` over the violation rows.
+    """
     parts = []
-    rows = {name: distinct_rows(tables[name]) for name in FILLED}
+    domains: dict[str, list] = {}
+    for name, column, allowed in DOMAINS:
+        domains.setdefault(name, []).append((column, allowed))
     for name, cols in FILLED.items():
-        df = rows[name]
-        for c in cols:
-            parts.append(_violations(df.filter(F.col(c).isNull()), name, "not_null", c))
-        # rows of one id that differ
-        dup_ids = df.groupBy("id").count().filter(F.col("count") > 1).select("id")
-        parts.append(_violations(df.join(dup_ids, "id", "left_semi").select("id").distinct(), name, "unique", "id"))
+        df = tables[name]
+        checks = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("columns")))
+                  for c in cols]
+        checks += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed),
+                          F.struct(F.lit("domain").alias("rule"), F.lit(c).alias("columns")))
+                   for c, allowed in domains.get(name, [])]
+        broken = df.select("id", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_v"))
+        parts.append(broken.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_key"),
+                                   F.col("_v.rule").alias("rule"), F.col("_v.columns").alias("columns")))
+        row_hash = F.xxhash64(*[_comparable(df, c) for c in df.columns])
+        differing = df.groupBy("id").agg(F.count_distinct(row_hash).alias("_n")).filter(F.col("_n") > 1)
+        parts.append(_violations(differing.filter(F.col("id").isNotNull()), name, "unique", "id"))
+    by_table: dict[str, list] = {}
     for name, cols, fold_case in UNIQUE:
-        df = rows[name]
-        keyed = df.select("id", *[(F.lower(F.col(c)) if fold_case else F.col(c)).alias("_k" + str(i))
-                                  for i, c in enumerate(cols)])
-        keys = ["_k" + str(i) for i in range(len(cols))]
-        present = F.lit(True)
-        for k in keys:
-            present = present & F.col(k).isNotNull()
-        keyed = keyed.filter(present)
-        shared = keyed.groupBy(*keys).agg(F.count_distinct("id").alias("_n")).filter(F.col("_n") > 1)
-        parts.append(_violations(keyed.join(shared, keys, "left_semi").select("id").distinct(), name, "unique",
-                                 ",".join(cols)))
+        by_table.setdefault(name, []).append((cols, fold_case))
+    for name, keys in by_table.items():
+        df = tables[name]
+        entries = []
+        for cols, fold_case in keys:
+            values = [(F.lower(F.col(c)) if fold_case else F.col(c)).cast("string") for c in cols]
+            present = F.lit(True)
+            for v in values:
+                present = present & v.isNotNull()
+            entries.append(F.when(present, F.struct(F.lit(",".join(cols)).alias("columns"),
+                                                    F.to_json(F.array(*values)).alias("value"))))
+        stacked = df.select("id", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("_u")).select(
+            "id", "_u.columns", "_u.value")
+        shared = stacked.groupBy("columns", "value").agg(F.count_distinct("id").alias("_n")).filter(F.col("_n") > 1)
+        hits = stacked.join(shared, ["columns", "value"], "left_semi")
+        parts.append(hits.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_key"),
+                                 F.lit("unique").alias("rule"), "columns"))
     for name, column, parent in FOREIGN:
-        child = rows[name].filter(F.col(column).isNotNull())
-        missing = child.join(rows[parent].select(F.col("id").alias(column)), column, "left_anti")
-        parts.append(_violations(missing.select("id").distinct(), name, "foreign_key", column))
-    for name, column, allowed in DOMAINS:
-        bad = rows[name].filter(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-        parts.append(_violations(bad.select("id").distinct(), name, "domain", column))
+        child = tables[name].select("id", column).filter(F.col(column).isNotNull())
+        missing = child.join(tables[parent].select(F.col("id").alias(column)), column, "left_anti")
+        parts.append(_violations(missing, name, "foreign_key", column))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
 
 
+def _comparable(df: DataFrame, name: str):
+    """Map columns hash by their sorted entries, so equal maps hash alike."""
+    if isinstance(df.schema[name].dataType, MapType):
+        return F.to_json(F.array_sort(F.map_entries(name)))
+    return F.col(name)
+
+
+def _violations_sql() -> str:
+    """The same rules as plain SQL over the tables (join-free where possible), for checking."""
+    q = []
+    for name, cols in FILLED.items():
+        for c in cols:
+            q.append(f"SELECT '{name}' AS table_name, CAST(id AS VARCHAR) AS row_key, 'not_null' AS rule, "
+                     f"'{c}' AS columns FROM {name} WHERE {c} IS NULL")
+        q.append(f"SELECT '{name}', CAST(id AS VARCHAR), 'unique', 'id' FROM (SELECT DISTINCT * FROM {name}) "
+                 f"WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1")
+    for name, cols, fold_case in UNIQUE:
+        exprs = [f"lower({c})" if fold_case else c for c in cols]
+        key = ", ".join(exprs)
+        present = " AND ".join(f"{e} IS NOT NULL" for e in exprs)
+        q.append(f"SELECT '{name}', CAST(id AS VARCHAR), 'unique', '{','.join(cols)}' FROM {name} "
+                 f"WHERE {present} AND ({key}) IN (SELECT ({key}) FROM {name} WHERE {present} "
+                 f"GROUP BY {key} HAVING COUNT(DISTINCT id) > 1)")
+    for name, column, parent in FOREIGN:
+        q.append(f"SELECT '{name}', CAST(c.id AS VARCHAR), 'foreign_key', '{column}' FROM {name} c "
+                 f"WHERE c.{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{column})")
+    for name, column, allowed in DOMAINS:
+        values = ", ".join(f"'{v}'" for v in allowed)
+        q.append(f"SELECT '{name}', CAST(id AS VARCHAR), 'domain', '{column}' FROM {name} "
+                 f"WHERE {column} IS NOT NULL AND {column} NOT IN ({values})")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(q) + "\n)"
+
+
+CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+CUSTOMER_SCHEMA_BACKFILL_SQL = """
+SELECT id, COALESCE(email_opt_in, TRUE) AS email_opt_in, COALESCE(sms_opt_in, TRUE) AS sms_opt_in,
+       COALESCE(social_opt_in, TRUE) AS social_opt_in
+FROM crm_customers
+"""
+
+
 def run_customer_schema_backfill(spark, location: str) -> DataFrame:
     return evolve_customers(TableSet(spark, location)["crm_customers"]).select("id", *OPT_IN_COLUMNS)
 
