@@ -25,7 +25,7 @@ from encore.functions.columns import (
     non_empty,
     split_words,
 )
-from encore.sources.requests import accepted, decode_requests, json_value_list
+from encore.sources.requests import accepted, decode_requests, decoded_requests_sql, json_value_list
 
 PUBLIC_KINDS = ("booking", "reservation", "contact", "subscribe", "preference")
 
@@ -480,3 +480,110 @@ def run_table_holds(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
     return table_holds(t["api_requests"], t["ap_venue_tables"])
+
+
+# ---------------------------------------------------------------- the same rules as SQL, for checking
+
+_PUBLIC_PATHS = "path IN ('/api/bookings', '/api/reservations', '/api/contact', '/api/subscribe', '/api/preference-game')"
+_FORM_FIELDS = ["full_name", "email", "reservation_date", "name", "message", "event_id", "quantity", "phone",
+                "party_size", "reservation_time", "table_type", "special_requests", "ref", "social_handles",
+                "subject"]
+_LEADING_INT = "TRY_CAST(regexp_extract({0}, '^\\s*([+-]?[0-9]+)', 1) AS DOUBLE)"
+
+
+def _validation_sql() -> str:
+    whens = []
+    for kind, names in REQUIRED_FIELDS.items():
+        for name in names:
+            whens.append(f"WHEN kind = '{kind}' AND coalesce(f_{name}, '') = '' THEN 'missing:{name}'")
+    whens.append("WHEN kind = 'booking' AND NOT coalesce(" + _LEADING_INT.format("f_event_id")
+                 + " >= 1, FALSE) THEN 'invalid_event'")
+    return ("WITH " + decoded_requests_sql(_FORM_FIELDS, _PUBLIC_PATHS) + """,
+v AS (SELECT *, CASE """ + " ".join(whens) + """ END AS v_reason FROM decoded WHERE reason IS NULL),
+refs AS (SELECT v.seq, p.id AS promoter_id, p.name AS promoter_name FROM v
+         JOIN crm_promoters p ON p.active AND p.qr_token = v.f_ref AND length(v.f_ref) BETWEEN 1 AND 64
+         WHERE v.kind IN ('booking', 'reservation', 'preference'))
+""")
+
+
+_V = _validation_sql()
+
+FORM_VALIDATION_SQL = _V + "SELECT seq, kind, v_reason IS NULL AS valid, v_reason AS reason FROM v"
+
+REFERRAL_RESOLUTION_SQL = _V + """
+SELECT v.seq, v.f_ref AS ref, refs.promoter_id, refs.promoter_name
+FROM v LEFT JOIN refs ON refs.seq = v.seq WHERE v.kind IN ('booking', 'reservation', 'preference')
+"""
+
+BOOKING_PRICING_SQL = _V + """,
+b AS (SELECT seq, TRY_CAST(regexp_extract(f_event_id, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) AS event_id,
+             """ + _LEADING_INT.format("f_quantity") + """ AS q
+      FROM v WHERE kind = 'booking' AND v_reason IS NULL),
+c AS (SELECT seq, event_id,
+             CAST(greatest(1, least(20, CASE WHEN q IS NULL OR q = 0 THEN 1 ELSE q END)) AS INTEGER) AS quantity
+      FROM b)
+SELECT c.seq, c.event_id, c.quantity,
+       CASE WHEN e.id IS NULL THEN 'rejected' ELSE 'accepted' END AS outcome,
+       CASE WHEN e.id IS NULL THEN 'event_not_found' END AS reason,
+       CAST(e.ticket_price_cents * c.quantity AS BIGINT) AS total_cents,
+       CASE WHEN e.id IS NOT NULL THEN 'confirmed' END AS status
+FROM c LEFT JOIN crm_events e ON e.id = c.event_id AND e.status = 'active'
+"""
+
+RESERVATION_INGEST_SQL = _V + """,
+x AS (SELECT v.*, """ + _LEADING_INT.format("f_party_size") + """ AS q,
+             CASE WHEN regexp_matches(f_reservation_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                  THEN TRY_CAST(f_reservation_date AS DATE) END AS d
+      FROM v WHERE kind = 'reservation' AND v_reason IS NULL)
+SELECT x.seq, CASE WHEN d IS NULL THEN 'rejected' ELSE 'accepted' END AS outcome,
+       CASE WHEN d IS NULL THEN 'invalid_date' END AS reason,
+       f_full_name AS full_name, f_email AS email, NULLIF(f_phone, '') AS phone,
+       CAST(greatest(1, least(20, CASE WHEN q IS NULL OR q = 0 THEN 2 ELSE q END)) AS INTEGER) AS party_size,
+       d AS reservation_date, NULLIF(f_reservation_time, '') AS reservation_time,
+       CASE WHEN f_table_type IN ('standard', 'premium', 'vip') THEN f_table_type ELSE 'standard' END AS table_type,
+       NULLIF(f_special_requests, '') AS special_requests, 'pending' AS status, refs.promoter_id
+FROM x LEFT JOIN refs ON refs.seq = x.seq
+"""
+
+CONTACT_MESSAGE_INGEST_SQL = _V + """
+SELECT seq, f_name AS name, f_email AS email, NULLIF(f_phone, '') AS phone,
+       NULLIF(f_social_handles, '') AS social_handles, NULLIF(f_subject, '') AS subject, f_message AS message,
+       'unread' AS status, received_at AS created_at
+FROM v WHERE kind = 'contact' AND v_reason IS NULL
+"""
+
+SUBSCRIBER_INGEST_SQL = _V + """
+SELECT f_email AS email, arg_min(received_at, seq) AS subscribed_at, TRUE AS active
+FROM v WHERE kind = 'subscribe' AND v_reason IS NULL GROUP BY f_email
+"""
+
+_PREF_FIELDS = ("preferred_drinks", "preferred_party_types", "preferred_music", "preferred_venue_types")
+
+
+def _answer_sql(name: str) -> str:
+    lst = f"json_extract_string(body, '$.\"{name}\"[*]')"
+    return (f"CASE WHEN is_json AND json_type(body, '$.\"{name}\"') = 'ARRAY' "
+            f"THEN array_to_string(list_transform(list_slice({lst}, 1, 20), lambda x: coalesce(x, '')), ', ') "
+            f"WHEN f_{name} IS NOT NULL THEN substring(f_{name}, 1, 500) ELSE '' END")
+
+
+PREFERENCE_INGEST_SQL = ("WITH " + decoded_requests_sql(
+    _FORM_FIELDS + list(_PREF_FIELDS), "path = '/api/preference-game'") + """,
+v AS (SELECT * FROM decoded WHERE reason IS NULL AND coalesce(f_full_name, '') <> '' AND coalesce(f_email, '') <> '')
+SELECT seq, f_full_name AS full_name, f_email AS email, f_phone AS phone, f_social_handles AS social_handles, """
+                         + ", ".join(f"{_answer_sql(n)} AS {n}" for n in _PREF_FIELDS)
+                         + ", received_at AS created_at FROM v")
+
+PREFERENCE_APPLY_SQL = """
+WITH p AS (""" + PREFERENCE_INGEST_SQL + """),
+l AS (SELECT email, arg_max(preferred_drinks, seq) AS preferred_drinks,
+             arg_max(preferred_party_types, seq) AS preferred_party_types,
+             arg_max(preferred_music, seq) AS preferred_music,
+             arg_max(preferred_venue_types, seq) AS preferred_venue_types
+      FROM p GROUP BY email)
+SELECT *, trim(CASE WHEN preferred_party_types <> '' AND preferred_venue_types <> ''
+                    THEN preferred_party_types || ', ' || preferred_venue_types
+                    WHEN preferred_party_types <> '' THEN preferred_party_types
+                    ELSE preferred_venue_types END) AS preferred_event_types
+FROM l
+"""

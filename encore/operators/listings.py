@@ -533,3 +533,40 @@ WITH k AS (SELECT DISTINCT TRY_CAST(regexp_extract(path, '([0-9]+)$', 1) AS BIGI
 SELECT k.key_id, c.id IS NOT NULL AS found, c.first_name, c.last_name, c.email
 FROM k LEFT JOIN crm_customers c ON c.id = k.key_id WHERE k.key_id IS NOT NULL
 """
+
+
+def _contact_sql():
+    from encore.operators.ingest import CONTACT_MESSAGE_INGEST_SQL
+    return CONTACT_MESSAGE_INGEST_SQL
+
+
+def _subscriber_sql():
+    from encore.operators.ingest import SUBSCRIBER_INGEST_SQL
+    return SUBSCRIBER_INGEST_SQL
+
+
+INBOX_LISTING_SQL = """
+SELECT seq, name, email, subject, status, created_at,
+       ROW_NUMBER() OVER (ORDER BY created_at DESC NULLS LAST, seq DESC) AS position
+FROM ({inner})
+"""
+
+SUBSCRIBER_LISTING_SQL = """
+SELECT email, subscribed_at, active, ROW_NUMBER() OVER (ORDER BY subscribed_at DESC NULLS LAST, email) AS position
+FROM ({inner})
+"""
+
+
+def _sms_sql() -> str:
+    from encore.sources.requests import decoded_requests_sql
+    return ("WITH " + decoded_requests_sql(["From", "To", "Body", "MessageSid"], "path = '/webhooks/sms'") + """,
+s AS (SELECT * FROM decoded WHERE reason IS NULL AND f_From IS NOT NULL AND f_To IS NOT NULL AND f_Body IS NOT NULL),
+c AS (SELECT phone_e164, MIN(id) AS contact_id FROM ap_contacts WHERE phone_e164 IS NOT NULL GROUP BY phone_e164)
+""")
+
+
+SMS_SENDER_RESOLUTION_SQL = _sms_sql() + """
+SELECT s.seq, s.f_From AS from_phone, c.contact_id FROM s LEFT JOIN c ON c.phone_e164 = s.f_From
+"""
+INBOX_LISTING_SQL = INBOX_LISTING_SQL.format(inner=_contact_sql())
+SUBSCRIBER_LISTING_SQL = SUBSCRIBER_LISTING_SQL.format(inner=_subscriber_sql())

@@ -162,3 +162,29 @@ def run_request_decode(spark, location: str) -> DataFrame:
 def run_automation_json_decode(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     return decode_metadata(TableSet(spark, location)["ap_outreach_messages"])
+
+
+def decoded_requests_sql(fields: list[str], where: str = "TRUE") -> str:
+    """SQL (DuckDB dialect) for the decoding rules, one column `f_<name>` per wanted field;
+    used to check the Spark decoding against plain SQL. Defines the CTE `decoded`."""
+    kind = "CASE " + " ".join(f"WHEN path = '{p}' THEN '{k}'" for p, k in KIND_BY_PATH.items()) + " ELSE 'other' END"
+    cols = []
+    for name in fields:
+        js = (f"CASE WHEN json_type(body, '$.\"{name}\"') IN ('OBJECT', 'ARRAY') "
+              f"THEN json_extract(body, '$.\"{name}\"')::VARCHAR ELSE json_extract_string(body, '$.\"{name}\"') END")
+        present = f"regexp_matches(body, '(^|&){name}(=|&|$)')"
+        form = f"url_decode(replace(regexp_extract(body, '(?:^|&){name}=([^&]*)', 1), '+', ' '))"
+        cols.append(f"CASE WHEN NOT ok THEN NULL WHEN is_json THEN {js} WHEN {present} THEN {form} END AS f_{name}")
+    return f"""
+r AS (SELECT DISTINCT * FROM api_requests WHERE {where}),
+k AS (SELECT *, {kind} AS kind, coalesce(starts_with(lower(content_type), 'application/json'), FALSE) AS is_json
+      FROM r),
+o AS (SELECT *, CASE WHEN is_json THEN (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END)
+                     ELSE NOT regexp_matches(body, '%([^0-9A-Fa-f]|.[^0-9A-Fa-f]|.?$)') END AS parsed,
+             kind NOT IN ('sms', 'other') AND strlen(body) > {MAX_BODY_BYTES} AS too_large
+      FROM k),
+p AS (SELECT *, parsed AND NOT too_large AS ok FROM o),
+f AS (SELECT seq, received_at, kind, body, content_type, is_json, too_large, parsed, ok,
+             {", ".join(cols) if cols else "NULL AS f_none"} FROM p),
+decoded AS (SELECT *, CASE WHEN too_large THEN 'too_large' WHEN NOT parsed THEN 'malformed' END AS reason FROM f)
+"""
