@@ -70,7 +70,8 @@ def ingest_forms(requests: DataFrame, customers: DataFrame, events: DataFrame, p
     table = merged.drop("existed", "_touched")
     table = ingest.accumulate_spend(table, priced)
     prefs = ingest.ingest_preferences(decoded)
-    table = ingest.apply_preferences(table, prefs)
+    # the new customer table feeds the outcomes and every appended table: compute it once
+    table = ingest.apply_preferences(table, prefs).checkpoint(eager=True)
 
     ids = table.select("email", F.col("id").alias("customer_id"))
     created_or_matched = sources.select("seq", "email").join(ids, "email").select("seq", "customer_id")
@@ -121,8 +122,7 @@ def publish(result: FormIngestResult, out_dir: str, batch_id: int) -> str:
     A replay of the same batch id rewrites the same folder, so nothing is appended twice.
     """
     folder = f"{out_dir.rstrip('/')}/batch={batch_id:012d}"
-    for name, df in result.tables().items():
-        write_parquet(df, f"{folder}/{name}")
+    write_tables(result, folder)
     marker = local_path(f"{folder}/{COMMIT_MARKER}")
     os.makedirs(os.path.dirname(marker), exist_ok=True)
     with open(marker, "w") as fh:
@@ -130,6 +130,12 @@ def publish(result: FormIngestResult, out_dir: str, batch_id: int) -> str:
     return folder
 
 
+def write_tables(result: FormIngestResult, folder: str) -> None:
+    """Write every table of a batch under `folder`."""
+    for name, df in result.tables().items():
+        write_parquet(df, f"{folder}/{name}")
+
+
 def committed_batches(out_dir: str) -> list[str]:
     root = local_path(out_dir)
     if not os.path.isdir(root):
