@@ -587,3 +587,33 @@ SELECT *, trim(CASE WHEN preferred_party_types <> '' AND preferred_venue_types <
                     ELSE preferred_venue_types END) AS preferred_event_types
 FROM l
 """
+
+
+_WHITE = "[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+
+CUSTOMER_UPSERT_SQL = _V + """,
+bk AS (SELECT seq, TRY_CAST(regexp_extract(f_event_id, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) AS event_id
+       FROM v WHERE kind = 'booking' AND v_reason IS NULL),
+src AS (
+  SELECT v.seq, v.received_at, v.f_email AS email, v.f_full_name AS full_name, v.f_phone AS phone,
+         CASE WHEN v.kind = 'preference' THEN v.f_social_handles END AS handles
+  FROM v LEFT JOIN bk ON bk.seq = v.seq LEFT JOIN crm_events e ON e.id = bk.event_id AND e.status = 'active'
+  WHERE v.v_reason IS NULL AND (
+        (v.kind = 'booking' AND e.id IS NOT NULL)
+     OR (v.kind = 'reservation' AND regexp_matches(v.f_reservation_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         AND TRY_CAST(v.f_reservation_date AS DATE) IS NOT NULL)
+     OR v.kind = 'preference')),
+per AS (SELECT email, arg_min(full_name, seq) AS first_name_text,
+               arg_max(phone, seq) FILTER (WHERE phone IS NOT NULL AND phone <> '') AS new_phone,
+               arg_max(handles, seq) FILTER (WHERE handles IS NOT NULL AND handles <> '') AS new_handles
+        FROM src GROUP BY email),
+words AS (SELECT email, new_phone, new_handles,
+                 list_filter(regexp_split_to_array(first_name_text, '""" + _WHITE + """'), lambda w: w <> '') AS w
+          FROM per)
+SELECT COALESCE(c.email, w.email) AS email, c.email IS NOT NULL AS existed,
+       CASE WHEN c.email IS NOT NULL THEN c.first_name WHEN len(w.w) > 0 THEN w.w[1] ELSE 'Guest' END AS first_name,
+       CASE WHEN c.email IS NOT NULL THEN c.last_name WHEN len(w.w) > 1 THEN array_to_string(w.w[2:], ' ')
+            ELSE '' END AS last_name,
+       COALESCE(w.new_phone, c.phone) AS phone, COALESCE(w.new_handles, c.social_handles) AS social_handles
+FROM crm_customers c FULL OUTER JOIN words w ON w.email = c.email
+"""
