@@ -97,3 +97,19 @@ def cooldown_with_state(key, frames, state):
     decided = cooldown_frame(new)
     state.update((decided["id"].tolist(), [None if pd.isna(t) else t for t in pd.to_datetime(decided["sent_at"])]))
     yield decided
+
+
+def throttle_with_state(key, frames, state):
+    """Stream step for one (policy, client): the state holds the requests seen so far (seqs,
+    times); all of them are re-decided with the new ones and emitted."""
+    new = pd.concat(list(frames), ignore_index=True)[["seq", "policy", "client_key", "received_at"]]
+    if state.exists:
+        seqs, times = state.get
+        old = pd.DataFrame({"seq": list(seqs), "policy": key[0], "client_key": key[1],
+                            "received_at": pd.to_datetime(list(times))})
+        new = pd.concat([old, new], ignore_index=True) if len(new) else old
+    new = new.drop_duplicates("seq")
+    decided = throttle_frame(new)
+    kept = new.set_index("seq").loc[decided["seq"], "received_at"]
+    state.update((decided["seq"].tolist(), pd.to_datetime(kept).tolist()))
+    yield decided
