@@ -1,8 +1,9 @@
 """Nested records: customer and promoter profiles, per-show promoter leaderboards.
 
-Each child listing is numbered per parent first (a partitioned window), then folded into
-an ordered array with `collect_list` of (position, row) structs and `array_sort`, and
-joined to the parent. Parents without children get empty arrays, never nulls.
+Each child table is folded into one array per parent with `collect_list` of (sort key, row)
+structs and `array_sort`, so the listing order is kept without numbering rows in a window
+first, and the array is joined to the parent. Parents without children get empty arrays,
+never nulls.
 """
 
 from __future__ import annotations
@@ -62,18 +63,49 @@ def event_leaderboards(scorecard: DataFrame) -> DataFrame:
                     lambda s: s["_r"]).alias("promoters"))
 
 
+_LAST = 2 ** 62  # sorts after every real key, so nulls come last in descending orders
+
+
+def _desc_time(c: str) -> Column:
+    return F.coalesce(-F.unix_micros(F.col(c)), F.lit(_LAST))
+
+
+def _desc_date(c: str) -> Column:
+    return F.coalesce(-F.unix_date(F.col(c)).cast("long"), F.lit(_LAST))
+
+
+def nest_sorted(children: DataFrame, key: str, fields: list[str], name: str, sort_key: list[Column]) -> DataFrame:
+    """Fold child rows into one array per `key`, ordered by `sort_key` (ascending).
+
+    Sorting inside the array needs no per-parent numbering first, so no window runs.
+    """
+    return children.groupBy(key).agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct(F.struct(*sort_key).alias("_o"), F.struct(*fields).alias("_r")))),
+            lambda s: s["_r"],
+        ).alias(name)
+    )
+
+
 def customer_profiles(customers: DataFrame, bookings: DataFrame, events: DataFrame, reservations: DataFrame,
                       prefs: DataFrame) -> DataFrame:
     """One nested record per customer: bookings, reservations, recent questionnaires, inferred tastes."""
-    b = nest(listings.customer_bookings(bookings, events), "customer_id",
-             ["id", "event_id", "title", "status", "total_cents", "booking_date"], "bookings")
-    r = nest(listings.customer_reservations(reservations), "customer_id",
-             ["id", "reservation_date", "party_size", "status"], "reservations")
+    ev = events.select(F.col("id").alias("event_id"), "title")
+    bk = reports.distinct_bookings(bookings).filter(F.col("customer_id").isNotNull()).join(ev, "event_id", "left")
+    b = nest_sorted(bk, "customer_id", ["id", "event_id", "title", "status", "total_cents", "booking_date"],
+                    "bookings", [_desc_time("booking_date"), -F.col("id")])
+    r = nest_sorted(reservations.filter(F.col("customer_id").isNotNull()), "customer_id",
+                    ["id", "reservation_date", "party_size", "status"], "reservations",
+                    [_desc_date("reservation_date"), -F.col("id")])
     p = nest(recent_preferences(prefs), "email",
              ["seq", "preferred_drinks", "preferred_party_types", "preferred_music", "preferred_venue_types",
               "created_at"], "preferences")
-    i = nest(reports.inferred_preferences(bookings, events), "customer_id", ["genre", "venue", "attended_count"],
-             "inferred")
+    counts = reports.confirmed(bookings).groupBy("customer_id", "event_id").agg(F.count(F.lit(1)).alias("_n")).join(
+        events.select(F.col("id").alias("event_id"), "genre", "venue"), "event_id").groupBy(
+        "customer_id", "genre", "venue").agg(F.sum("_n").cast("long").alias("attended_count"))
+    i = nest_sorted(counts, "customer_id", ["genre", "venue", "attended_count"], "inferred",
+                    [-F.col("attended_count"), F.col("genre").isNotNull(), F.col("genre"),
+                     F.col("venue").isNotNull(), F.col("venue")])
     base = customers.select("id", "first_name", "last_name", "email")
     out = attach(base, "id", [(b, "customer_id", "bookings"), (r, "customer_id", "reservations")])
     out = out.join(p, "email", "left").withColumn("preferences", _empty_if_null("preferences", p))
@@ -84,12 +116,17 @@ def customer_profiles(customers: DataFrame, bookings: DataFrame, events: DataFra
 def promoter_profiles(promoters: DataFrame, bookings: DataFrame, customers: DataFrame, events: DataFrame,
                       reservations: DataFrame) -> DataFrame:
     """One nested record per promoter: referred bookings, table sales and clients."""
-    t = nest(listings.promoter_ticket_sales(bookings, customers, events), "promoter_id",
-             ["id", "title", "quantity", "total_cents", "status", "booking_date"], "ticket_sales")
-    s = nest(listings.promoter_table_sales(reservations), "promoter_id",
-             ["id", "full_name", "party_size", "reservation_date", "status"], "table_sales")
-    c = nest(listings.promoter_client_list(listings.referral_links_from_bookings(bookings), customers), "promoter_id",
-             ["customer_id", "email", "vip_status", "total_spent_cents", "referred_at"], "clients")
+    ev = events.select(F.col("id").alias("event_id"), "title")
+    sales = reports.distinct_bookings(bookings).filter(F.col("promoter_id").isNotNull()).join(ev, "event_id", "left")
+    t = nest_sorted(sales, "promoter_id", ["id", "title", "quantity", "total_cents", "status", "booking_date"],
+                    "ticket_sales", [_desc_time("booking_date"), -F.col("id")])
+    s = nest_sorted(reservations.filter(F.col("promoter_id").isNotNull()), "promoter_id",
+                    ["id", "full_name", "party_size", "reservation_date", "status"], "table_sales",
+                    [_desc_date("reservation_date"), -F.col("id")])
+    links = listings.referral_links_from_bookings(bookings).join(
+        customers.select(F.col("id").alias("customer_id"), "email", "vip_status", "total_spent_cents"), "customer_id")
+    c = nest_sorted(links, "promoter_id", ["customer_id", "email", "vip_status", "total_spent_cents", "referred_at"],
+                    "clients", [_desc_time("referred_at"), -F.col("customer_id")])
     base = promoters.select("id", "name", "active")
     return attach(base, "id", [(t, "promoter_id", "ticket_sales"), (s, "promoter_id", "table_sales"),
                                (c, "promoter_id", "clients")])
