@@ -370,8 +370,8 @@ DEFAULT_PAYMENT_BASE = "https://pay.example.org/checkout"
 def hold_tables(requests: DataFrame, venue_tables: DataFrame, base_url: str = DEFAULT_PAYMENT_BASE) -> DataFrame:
     """Turn table-hold requests into pending-payment bookings with a 15-minute expiry.
 
-    Availability, the table's show and party limits are not checked, as in the original
-    service; a hold names a known table or is rejected. The booking id is derived from the
+    Availability, the table's show and party limits are deliberately not checked; a hold
+    names a known table or is rejected. The booking id is derived from the
     request's seq, so a replay produces the same id.
     """
     decoded = decode_requests(requests.filter(F.col("path") == "/local/bookings"))

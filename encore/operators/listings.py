@@ -1,6 +1,6 @@
 """Admin listings, per-entity histories and the automation catalog.
 
-The original admin pages answer "the bookings of customer :id" one id at a time. Here each
+An admin page asks for "the bookings of customer :id" one id at a time. Here each
 listing runs for every entity at once: a per-entity `ORDER BY ... LIMIT` becomes a ranking
 window partitioned by the entity, and a whole-table listing gets positions from
 `with_position`, which numbers rows without a single-partition window.
@@ -229,7 +229,7 @@ def available_tables(tables: DataFrame, events: DataFrame, bookings: DataFrame,
                      limit: int | None = 3) -> DataFrame:
     """Active venue tables at future shows with no live hold or sale; soonest show, dearest table first.
 
-    Show status and party size are ignored, as in the original service.
+    Show status and party size are deliberately ignored: any free table at a future show counts.
     """
     future = events.filter(F.col("starts_at") > ts_lit(now)).select(F.col("id").alias("event_id"), "starts_at")
     live = bookings.filter(F.col("status").isin(*LIVE_BOOKING_STATUSES) & F.col("venue_table_id").isNotNull()).select(

@@ -5,7 +5,7 @@ per booking id. Aggregates are computed on the child table before it is joined t
 parent (events, promoters), so the join sees one row per key instead of one per booking,
 and parents without bookings stay in the result with zero totals.
 
-Three booking filters are in use, matching the original reports: all statuses
+Three booking filters are in use, each fixed by its report: all statuses
 (dashboard, event sales, top events, promoter figures), everything but refunds (venue,
 fill, genre and monthly figures) and confirmed only (preferences, dormancy).
 """
@@ -62,8 +62,8 @@ def _zero_filled_events(events: DataFrame, bookings: DataFrame) -> DataFrame:
 def venue_performance(events: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per non-null venue: shows, revenue, tickets, largest capacity and average fill.
 
-    Fill divides tickets by (shows x largest capacity), as the original page does, so it
-    can exceed 100; it is null when that divisor is 0.
+    Fill divides tickets by (shows x largest capacity), not by summed capacity, so it can
+    exceed 100; it is null when that divisor is 0.
     """
     ev = _zero_filled_events(events.filter(F.col("venue").isNotNull()), not_refunded(bookings))
     per_venue = ev.groupBy("venue").agg(
@@ -297,9 +297,10 @@ def dashboard_kpis(customers: DataFrame, events: DataFrame, bookings: DataFrame,
 def promoter_summary(promoters: DataFrame, bookings: DataFrame, reservations: DataFrame) -> DataFrame:
     """Every promoter with referred bookings, revenue, reservations and clients.
 
-    The original report joins the three child tables at once, which multiplies revenue by
-    max(1, reservations) x max(1, clients); `ticket_revenue_fanout_cents` reproduces that
-    figure from the true sums instead of materialising the product.
+    Joining the three child tables at once would multiply revenue by
+    max(1, reservations) x max(1, clients); that figure is still reported, as
+    `ticket_revenue_fanout_cents`, computed from the true sums instead of materialising the
+    product.
     """
     referred = distinct_bookings(bookings).filter(F.col("promoter_id").isNotNull())
     sales = referred.groupBy("promoter_id").agg(
