@@ -19,7 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.text import documents
@@ -132,10 +132,13 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "block_starts", "blocks")
 
 
-@F.pandas_udf("long")
-def ids_crc32(blocks: pd.Series, starts: pd.Series) -> pd.Series:
-    """CRC-32 of a document's ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([zlib.crc32(unpack(b, s).astype("<u4").tobytes()) for b, s in zip(blocks, starts)], dtype="int64")
+def ids_crc32() -> Column:
+    """CRC-32 of a document's ids as little-endian unsigned 32-bit integers, from its blocks."""
+    @F.pandas_udf("long")
+    def crc32(blocks: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(unpack(b, s).astype("<u4").tobytes()) for b, s in zip(blocks, starts)], dtype="int64")
+
+    return crc32("blocks", "block_starts")
 
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -143,7 +146,7 @@ def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     folder = work_dir(docs.sparkSession, "tokens")
     write_tokens(docs, folder, tokenizer)
     return read_tokens(docs.sparkSession, folder).select(
-        "doc_id", "start", "n_tokens", ids_crc32("blocks", "block_starts").alias("ids_crc32"))
+        "doc_id", "start", "n_tokens", ids_crc32().alias("ids_crc32"))
 
 
 def run_token_files(spark: SparkSession, location: str) -> DataFrame:
