@@ -89,7 +89,7 @@ def _closing_time(queued: DataFrame, epochs: int) -> float:
     """The last finish time by which the mix has sent no more words than its budget, the sum of all sizes."""
     budget = queued.agg(F.sum("size")).first()[0] or 0
     turns = queued.filter("size > 0").select("size", F.explode(_finish_times(epochs)).alias("finish")) \
-        .withColumn("slice", F.least(F.lit(2 * SLICES), F.floor(F.col("finish") * SLICES)))
+        .withColumn("slice", F.floor(F.col("finish") / (F.col("finish") + 1) * SLICES))  # late ones spread too
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = turns.groupBy("slice").agg(F.sum("size").alias("sent")) \
         .select("slice", F.coalesce(F.sum("sent").over(earlier), F.lit(0)).alias("sent"))
