@@ -17,7 +17,7 @@ from math import log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.text import documents
@@ -177,9 +177,10 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = S
     `labels` has doc_id and quality; other values than 0 and 1 are ignored. At most `per_label`
     documents of each label are used, those whose ids have the smallest hashes.
     """
-    by_hash = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labels.filter(F.col("quality").isin(0, 1) & usable).select("doc_id", "quality").distinct() \
-        .withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= per_label).drop("n")
+    known = labels.filter(usable).select("doc_id", "quality").distinct()
+    bad, good = [known.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+                 for label in (0, 1)]
+    sample = bad.unionAll(good)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     rows = texts.join(F.broadcast(sample), "doc_id").select("text", "quality").toPandas()  # per_label rows of each label
     return fit(list(rows["text"]), list(rows["quality"]))
