@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -30,10 +31,12 @@ BLOCK = 1024
 PACKED_SHARE = 0.97
 END_ID = 2
 _HEAD = np.dtype([("count", "<u2"), ("exceptions", "<u2"), ("minimum", "<u4"), ("width", "u1")])
-#: Words whose ids a task remembers.
-_CACHED_WORDS = 400_000
+#: Words whose ids a worker process remembers.
+_CACHED_WORDS = 1_000_000
 #: No token of a byte-level vocabulary with the usual split pattern reaches across such a place.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: In other texts each space begins a word.
+_UNUSUAL = re.compile(r"\s |\0| $")
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -71,28 +74,32 @@ def unpack(data: bytes, starts: list[int]) -> np.ndarray:
     return np.concatenate([unpack_block(data, start) for start in starts])
 
 
-class WordTokenizer:
-    """Encodes whole texts with a byte-level tokenizer, each distinct word once.
+class WordTokenizer(dict):
+    """Encodes whole texts with a byte-level tokenizer, and maps each word it has met to its ids.
 
     Text is cut before single spaces between words, where such a tokenizer never joins anything, so
-    the ids are those of the whole text. Names of special tokens in a text are ordinary text.
+    the ids are those of the whole text. Names of special tokens in a text are ordinary text. As the
+    value of a broadcast variable it lives as long as the worker process and serves all its tasks.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [_WORD_START.split(text) for text in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*pieces) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, encoded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in pieces]
+        super().__init__()
+        self.definition, self.tokenizer = definition, None
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.tokenizer is None:
+            from tokenizers import Tokenizer
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.tokenizer.encode_special_tokens = True
+        if len(self) > _CACHED_WORDS:
+            self.clear()
+        words = _WORD_START.split(text) if _UNUSUAL.search(text) else text.replace(" ", "\0 ").split("\0")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.uint32)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
@@ -103,14 +110,14 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
     stand side by side in the order of their texts. Only doc_id and text are stored.
     """
     definition = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(WordTokenizer(definition))
 
     def encode(batches):
-        words, sent = WordTokenizer(shared.value), 0
+        words, sent = shared.value, 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.iloc[at:at + 256]
-                ids = [np.append(x, np.uint32(end_id)) for x in words.encode([t or "" for t in rows["text"]])]
+                ids = [np.append(x, np.uint32(end_id)) for x in (words.encode(text or "") for text in rows["text"])]
                 blocks, starts = zip(*map(pack, ids))
                 sizes = np.array([len(x) for x in ids])
                 yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "offset": sent + sizes.cumsum() - sizes,
