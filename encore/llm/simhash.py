@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints that differ in a few bits.
 
-The 64 bits of a fingerprint fall into 16 segments, and the number of set bits in each makes it a
+The 64 bits of a fingerprint fall into 22 segments, and the number of set bits in each makes it a
 point in a grid. Changing a bit moves the point by one step, so the Manhattan distance of two points
 is never more than the number of differing bits. Fingerprints within two bits are therefore at most
 two steps apart, and meet if each also visits the points one step away. Those that meet nobody are
@@ -23,7 +23,7 @@ from encore.sources.tables import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
 _SEED = 42
-_SEGMENT_BITS = 4
+_SEGMENT_BITS = 3
 _CHUNK = 1 << 16
 
 
@@ -50,21 +50,25 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
                        fingerprint(docs["text"].cast("binary")).alias("fingerprint"))
 
 
+#: Where a segment begins in the fingerprint, and its count in the number that names a grid point.
+_SEGMENTS = [(start, 2 * i) for i, start in enumerate(range(0, 64, _SEGMENT_BITS))]
+
+
 def _grid_point(fingerprint: Column) -> Column:
-    """The set bits of each segment, side by side in one number (a count of 0 to 4 in four bits)."""
+    """The set bits of each segment (0 to 3), side by side in one number."""
     point = F.lit(0).cast("long")
-    for shift in range(0, 64, _SEGMENT_BITS):
-        segment = F.shiftrightunsigned(fingerprint, shift).bitwiseAND(F.lit(2 ** _SEGMENT_BITS - 1))
-        point = point.bitwiseOR(F.shiftleft(F.bit_count(segment).cast("long"), shift))
+    for start, place in _SEGMENTS:
+        segment = F.shiftrightunsigned(fingerprint, start).bitwiseAND(F.lit(2 ** _SEGMENT_BITS - 1))
+        point = point.bitwiseOR(F.shiftleft(F.bit_count(segment).cast("long"), place))
     return point
 
 
 def _points_around(point: Column) -> Column:
     """The point and all that are one step away."""
     steps = [point]
-    for shift in range(0, 64, _SEGMENT_BITS):
-        count = F.shiftrightunsigned(point, shift).bitwiseAND(F.lit(2 ** _SEGMENT_BITS - 1))
-        steps += [F.when(count < _SEGMENT_BITS, point + F.lit(1 << shift)), F.when(count > 0, point - F.lit(1 << shift))]
+    for _, place in _SEGMENTS:
+        count = F.shiftrightunsigned(point, place).bitwiseAND(F.lit(3))
+        steps += [F.when(count < _SEGMENT_BITS, point + F.lit(1 << place)), F.when(count > 0, point - F.lit(1 << place))]
     return F.array_compact(F.array(*steps))
 
 
@@ -75,8 +79,8 @@ def _fingerprints_around(fingerprint: Column) -> Column:
 
 
 def near_links(distinct: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all of the distinct fingerprints that differ in at most two bits."""
-    visits = distinct.select("fingerprint", F.explode(_points_around(_grid_point(F.col("fingerprint")))).alias("point"))
+    """Links (a, b) that connect all of the distinct fingerprints (fingerprint, point) that differ in at most two bits."""
+    visits = distinct.select("fingerprint", F.explode(_points_around(F.col("point"))).alias("point"))
     met = visits.groupBy("point").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     near = visits.join(met, "point", "left_semi").select("fingerprint").distinct()
     shared = near.select("fingerprint", F.explode(_fingerprints_around(F.col("fingerprint"))).alias("third"))
@@ -95,7 +99,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
-    distinct = marked.groupBy("fingerprint").agg(first.alias("first")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(first.alias("first")) \
+        .withColumn("point", _grid_point(F.col("fingerprint"))).checkpoint()
     groups = connected_components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     heads = grouped.groupBy("component").agg(F.min("first").alias("head"))
