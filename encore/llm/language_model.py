@@ -111,22 +111,26 @@ def train(counts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) ->
 
 
 class CachedScores:
-    """Scores of n-grams from a trie. A table remembers those met last, one for each hash."""
+    """Scores of n-grams from a trie that Spark has handed to the executors as a file.
+
+    A table remembers the n-grams met last, one for each hash. As the value of a broadcast variable the
+    object lives as long as the worker process, which opens the trie once for all its tasks.
+    """
 
     _BITS = 21
 
-    def __init__(self, trie: Trie):
-        self.trie = trie
-        self.grams = np.full(1 << self._BITS, np.uint64(2 ** 64 - 1))
-        self.scores = np.zeros(1 << self._BITS)
+    def __init__(self, file: str, order: int):
+        self.file, self.order, self.trie = file, order, None
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
+        if self.trie is None:
+            self.trie = Trie(SparkFiles.get(self.file), self.order)
+            self.grams, self.scores = np.full(1 << self._BITS, np.uint64(2 ** 64 - 1)), np.zeros(1 << self._BITS)
         slots = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._BITS)
         scores, new = self.scores[slots], self.grams[slots] != grams
         if new.any():
             missing, place = np.unique(grams[new], return_inverse=True)
-            found = self.trie.log10(missing)
-            scores[new] = found[place]
+            scores[new] = self.trie.log10(missing)[place]
             self.grams[slots[new]], self.scores[slots[new]] = grams[new], scores[new]
         return scores
 
@@ -144,12 +148,13 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     trie, order = train(counts)
     words = counts.filter("word IS NOT NULL").select("word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
-    shared = spark.sparkContext.broadcast(frequent)
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
+    shared, model = spark.sparkContext.broadcast(frequent), spark.sparkContext.broadcast(CachedScores(trie, order))
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double, others array<binary>")
     def score(batches: pd.Series) -> pd.DataFrame:
-        scores, known, rows = _scores_of(trie, order), shared.value, []
+        scores, known, rows = model.value, shared.value, []
         for texts in _chunks(batches):
             grams, sizes = byte_grams(texts, order)
             of_text = np.add.reduceat(scores(grams), np.cumsum(sizes) - sizes)
@@ -173,17 +178,6 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         (F.col("base") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score")
 
 
-_OPEN: dict[str, CachedScores] = {}
-
-
-def _scores_of(name: str, order: int) -> CachedScores:
-    """The trie of that name, opened once in each task process."""
-    if name not in _OPEN:
-        _OPEN.clear()
-        _OPEN[name] = CachedScores(Trie(SparkFiles.get(name), order))
-    return _OPEN[name]
-
-
 def run_language_model_scoring(spark: SparkSession, location: str) -> DataFrame:
     """Every document's probability under a model trained on nine tenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
