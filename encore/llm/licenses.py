@@ -69,7 +69,7 @@ def canonical(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(text, " +", " "))
+    return F.trim(text)
 
 
 def known_digests(texts: DataFrame) -> DataFrame:
