@@ -100,12 +100,13 @@ def train(counts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) ->
         order -= 1
         grams = grams.withColumn("gram", F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))) \
             .groupBy("gram").agg(F.sum("n").alias("n"))
-    table = grams.toPandas()  # max_grams rows at most
-    if table.empty:
-        table = pd.DataFrame({"gram": [int.from_bytes(END * order)], "n": [1]})
+    table = grams.toArrow()  # max_grams rows at most, 16 bytes each
+    keys, times = table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(float)
+    if not len(keys):
+        keys, times = np.array([int.from_bytes(END * order)], dtype=np.uint64), np.ones(1)
     path = Path(tempfile.mkdtemp(prefix="trie-"))
     path = path / f"{path.name}.bin"
-    save(build_levels(table["gram"].to_numpy(np.uint64), table["n"].to_numpy(float), order), str(path))
+    save(build_levels(keys, times, order), str(path))
     spark.sparkContext.addFile(str(path))
     return path.name, order
 
@@ -148,8 +149,8 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     trie, order = train(counts)
     words = counts.filter("word IS NOT NULL").select("word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     shared, model = spark.sparkContext.broadcast(frequent), spark.sparkContext.broadcast(CachedScores(trie, order))
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double, others array<binary>")
