@@ -48,13 +48,16 @@ def first_non_empty(*cols) -> Column:
     return F.coalesce(*[empty_to_null(c) for c in cols])
 
 
+LEADING_INTEGER = r"^\s*([+-]?[0-9]+)"
+
+
 def leading_integer(c) -> Column:
     """The leading integer of a text as a double: optional blanks and sign, then digits.
 
     `'3 seats'` gives 3, `'-4'` gives -4, `'2.9'` gives 2, `'two'` and `''` give null.
     A double keeps arbitrarily long digit runs comparable for clamping.
     """
-    digits = F.regexp_extract(col(c), r"^\s*([+-]?[0-9]+)", 1)
+    digits = F.regexp_extract(col(c), LEADING_INTEGER, 1)
     return F.when(digits != "", digits.try_cast("double"))
 
 

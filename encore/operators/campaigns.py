@@ -4,9 +4,8 @@ A campaign (an admin blast or the announcement of a new active show) is expanded
 outbox row per customer and channel with consent and a destination. The jobs write an
 outbox and read a receipts table; they send nothing themselves.
 
-Fan-out is customers x campaigns x channels. Customers are never broadcast: the campaign
-side is broadcast when its size is checked to be small, and otherwise replicated over a
-fixed number of salt buckets so the join on channel spreads over many tasks.
+Fan-out is customers x campaigns x channels. The campaign side is replicated over a fixed
+number of salt buckets, so the join on channel spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from encore.functions.positions import with_group_position, with_position
 from encore.functions.templates import fill
 from encore.operators.listings import outreach_cooldown, recent_attended_titles, upcoming_events
 from encore.operators.maintenance import admin_changes, event_values
-from encore.sources.requests import distinct_requests, json_fields, json_value_list
+from encore.sources.requests import distinct_requests, json_value_list, with_body_fields
 from encore.sources.tables import TableSet
 
 CHANNELS = ("email", "sms", "social_dm")
@@ -30,8 +29,6 @@ MESSAGE_PREVIEW_CHARS = 250
 LOG_PREVIEW_CHARS = 200
 ERROR_CHARS = 300
 
-# fan-out joins broadcast the campaign side only up to this many (campaign, channel) rows
-BROADCAST_CAMPAIGN_CHANNELS = 10_000
 SALT_BUCKETS = 64
 
 DEFAULT_SUBJECT = "News"
@@ -51,7 +48,7 @@ EVENT_TEMPLATES = {
 
 
 def blast_requests(requests: DataFrame) -> DataFrame:
-    return distinct_requests(requests).filter((F.col("method") == "POST") & (F.col("path") == "/admin/api/blasts"))
+    return distinct_requests(requests.filter((F.col("method") == "POST") & (F.col("path") == "/admin/api/blasts")))
 
 
 def manual_campaigns(requests: DataFrame, default_subject: str = DEFAULT_SUBJECT) -> DataFrame:
@@ -61,7 +58,7 @@ def manual_campaigns(requests: DataFrame, default_subject: str = DEFAULT_SUBJECT
     to subject. A missing, non-list or empty channel list means all three channels;
     otherwise the known channels are kept once each, in order.
     """
-    reqs = blast_requests(requests).withColumn("fields", json_fields(F.col("body")))
+    reqs = with_body_fields(blast_requests(requests))
     f = F.col("fields")
     ok = f.isNotNull() & non_empty(f.getItem("body"))
     listed = json_value_list("body", "channels")
@@ -152,22 +149,15 @@ def reachable(customers: DataFrame) -> DataFrame:
     )
 
 
-def expand_audience(channels: DataFrame, customers: DataFrame,
-                    broadcast_limit: int = BROADCAST_CAMPAIGN_CHANNELS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def expand_audience(channels: DataFrame, customers: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """One outbox row per (campaign, customer, channel) with consent and a destination.
 
-    The campaign side is counted first: within `broadcast_limit` rows it is broadcast;
-    beyond it, each customer row gets a salt bucket and each campaign row is replicated to
-    every bucket, so the join key (channel, bucket) has `salt_buckets` times more values
-    than the three channels alone.
+    Each customer row gets a salt bucket and each campaign row is replicated to every bucket, so the
+    join key (channel, bucket) has `salt_buckets` times more values than the three channels alone.
     """
-    people = reachable(customers)
-    if channels.count() <= broadcast_limit:
-        joined = people.join(F.broadcast(channels), "channel")
-    else:
-        salted_people = people.withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salt_buckets)))
-        salted_campaigns = channels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = salted_people.join(salted_campaigns, ["channel", "_salt"]).drop("_salt")
+    people = reachable(customers).withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salt_buckets)))
+    salted = channels.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    joined = people.join(salted, ["channel", "_salt"])
     return joined.select("seq", "customer_id", "channel", "destination", "preview")
 
 
@@ -371,20 +361,18 @@ def reengagement_outreach(copy: DataFrame, customers: DataFrame, receipts: DataF
     )
 
 
-def reengagement_run(dormant: DataFrame, targets: DataFrame, outreach: DataFrame, upcoming: DataFrame,
-                     max_failed_listed: int = 100) -> DataFrame:
+def reengagement_run(dormant: DataFrame, targets: DataFrame, outreach: DataFrame, upcoming: DataFrame) -> DataFrame:
     """The run log row: customers found, skipped by cooldown, outreach sent, status and failed emails.
 
-    With no upcoming show the run is skipped: no outreach and 0 skipped. The failed-email
-    list is capped at `max_failed_listed` addresses (the count of failures is in the log).
+    With no upcoming show the run is skipped: no outreach and 0 skipped.
     """
     found = one_row(dormant.agg(F.count(F.lit(1)).cast("int").alias("customers_found")))
     n_targets = one_row(targets.agg(F.count(F.lit(1)).cast("int").alias("n")))
     has_upcoming = one_row(upcoming.agg((F.count(F.lit(1)) > 0).alias("b")))
     sent = one_row(outreach.agg(
         F.count_if(F.col("status") == "sent").cast("int").alias("n"),
-        F.slice(F.array_sort(F.collect_set(F.when((F.col("status") == "failed") & (F.col("channel") == "email"),
-                                                  F.col("destination")))), 1, max_failed_listed).alias("failed")))
+        F.array_sort(F.collect_set(F.when((F.col("status") == "failed") & (F.col("channel") == "email"),
+                                          F.col("destination")))).alias("failed")))
     row = dormant.sparkSession.range(1).select(
         found["customers_found"].alias("customers_found"), n_targets["n"].alias("_targets"),
         has_upcoming["b"].alias("_has_upcoming"), sent["n"].alias("_sent"), sent["failed"].alias("_failed"))

@@ -21,6 +21,7 @@ from encore.functions.columns import (
     clamped_count,
     cut,
     empty_to_null,
+    LEADING_INTEGER,
     leading_integer,
     non_empty,
     split_words,
@@ -83,14 +84,13 @@ def valid_forms(decoded: DataFrame, kind: str) -> DataFrame:
 def resolve_referrals(decoded: DataFrame, promoters: DataFrame) -> DataFrame:
     """Map each post's `ref` to an active promoter by exact token; unknown tokens keep the row.
 
-    The promoter table is small and of fixed size, so it is broadcast.
     """
     posts = accepted(decoded, "booking", "reservation", "preference").withColumn("ref", field("ref"))
     active = promoters.filter(F.col("active")).select(
         F.col("qr_token").alias("_token"), F.col("id").alias("promoter_id"), F.col("name").alias("promoter_name")
     )
     usable = F.length("ref").between(1, MAX_REF_CHARS)
-    return posts.join(F.broadcast(active), usable & (F.col("ref") == F.col("_token")), "left").drop("_token")
+    return posts.join(active, usable & (F.col("ref") == F.col("_token")), "left").drop("_token")
 
 
 def referral_resolution(decoded: DataFrame, promoters: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def price_bookings(decoded: DataFrame, events: DataFrame) -> DataFrame:
     Quantity is the leading integer of the posted text, 0 or none giving 1, clamped to 1-20.
     """
     posts = valid_forms(decoded, "booking").withColumn(
-        "event_id", leading_integer(field("event_id")).try_cast("long")
+        "event_id", F.regexp_extract(field("event_id"), LEADING_INTEGER, 1).try_cast("long")
     ).withColumn("quantity", clamped_count(field("quantity"), default=1))
     active = events.filter(F.col("status") == "active").select(F.col("id").alias("_eid"), "ticket_price_cents")
     priced = posts.join(active, posts["event_id"] == active["_eid"], "left")
@@ -283,7 +283,7 @@ def merge_customers(customers: DataFrame, sources: DataFrame,
     )
     words = split_words(F.col("_first.full_name"))
     new_first = F.when(F.size(words) > 0, words[0]).otherwise(F.lit("Guest"))
-    new_last = F.when(F.size(words) > 1, F.array_join(F.slice(words, 2, 1_000_000), " ")).otherwise(F.lit(""))
+    new_last = F.when(F.size(words) > 1, F.array_join(F.slice(words, F.lit(2), F.size(words)), " ")).otherwise(F.lit(""))
 
     stored = customers.withColumn("_stored", F.lit(True))
     merged = stored.join(per_email, "email", "full_outer")

@@ -52,7 +52,7 @@ FROM b LEFT JOIN crm_customers c ON c.id = b.customer_id LEFT JOIN crm_events e
 
 def customer_bookings(bookings: DataFrame, events: DataFrame) -> DataFrame:
     """For every customer, their bookings in any status with show title and date, newest first."""
-    b = distinct_bookings(bookings).filter(F.col("customer_id").isNotNull())
+    b = distinct_bookings(bookings.filter(F.col("customer_id").isNotNull()))
     ranked = with_group_position(b, ["customer_id"], [F.desc("booking_date"), F.desc("id")])
     ev = events.select(F.col("id").alias("event_id"), "title", "event_date")
     return ranked.join(ev, "event_id", "left").select(
@@ -69,7 +69,7 @@ FROM b LEFT JOIN crm_events e ON e.id = b.event_id
 
 def promoter_ticket_sales(bookings: DataFrame, customers: DataFrame, events: DataFrame) -> DataFrame:
     """For every promoter id on bookings, the referred bookings with customer and show, newest first."""
-    b = distinct_bookings(bookings).filter(F.col("promoter_id").isNotNull())
+    b = distinct_bookings(bookings.filter(F.col("promoter_id").isNotNull()))
     ranked = with_group_position(b, ["promoter_id"], [F.desc("booking_date"), F.desc("id")])
     cust = customers.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email")
     ev = events.select(F.col("id").alias("event_id"), "title", "event_date")
@@ -90,8 +90,7 @@ FROM b LEFT JOIN crm_customers c ON c.id = b.customer_id LEFT JOIN crm_events e
 def referral_links_from_bookings(bookings: DataFrame) -> DataFrame:
     """One link per (promoter, customer) seen on bookings, at the pair's earliest booking."""
     return (
-        distinct_bookings(bookings)
-        .filter(F.col("promoter_id").isNotNull() & F.col("customer_id").isNotNull())
+        distinct_bookings(bookings.filter(F.col("promoter_id").isNotNull() & F.col("customer_id").isNotNull()))
         .groupBy("promoter_id", "customer_id")
         .agg(F.min("booking_date").alias("referred_at"))
         .withColumn("referred_via", F.lit("qr_code"))
@@ -519,8 +518,8 @@ def run_row_lookup(spark, location: str) -> DataFrame:
     from encore.sources.requests import distinct_requests
     t = TableSet(spark, location)
     keys = (
-        distinct_requests(t["api_requests"])
-        .filter((F.col("method") == "PUT") & F.col("path").rlike(r"^/admin/api/customers/[0-9]+$"))
+        distinct_requests(t["api_requests"].filter(
+            (F.col("method") == "PUT") & F.col("path").rlike(r"^/admin/api/customers/[0-9]+$")))
         .select(F.regexp_extract("path", r"([0-9]+)$", 1).try_cast("long").alias("key_id"))
         .filter(F.col("key_id").isNotNull())
     )

@@ -51,7 +51,7 @@ def admin_changes(requests: DataFrame) -> DataFrame:
     """
     edit = r"^/admin/api/(customers|events|promoters)(/([0-9]+))?$"
     status = r"^/admin/api/(bookings|reservations|messages)/([0-9]+)/status$"
-    reqs = distinct_requests(requests).filter(F.col("path").startswith(ADMIN_PREFIX))
+    reqs = distinct_requests(requests.filter(F.col("path").startswith(ADMIN_PREFIX)))
     is_insert = (F.col("method") == "POST") & F.col("path").rlike(r"^/admin/api/(customers|events|promoters)$")
     is_update = (F.col("method") == "PUT") & F.col("path").rlike(r"^/admin/api/(customers|events|promoters)/[0-9]+$")
     is_status = (F.col("method") == "PUT") & F.col("path").rlike(status)
@@ -77,7 +77,7 @@ def admin_changes(requests: DataFrame) -> DataFrame:
 def _bool_default_true(name: str) -> Column:
     """Opt-ins are off only for JSON false or the text 'false'."""
     v = field(name)
-    return ~F.coalesce(F.lower(F.trim(v)) == "false", F.lit(False))
+    return ~F.coalesce(v == "false", F.lit(False))
 
 
 def customer_values(changes: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ EVENT_EDITABLE = ("title", "genre", "description", "event_date", "event_time", "
 def promoter_values(changes: DataFrame) -> DataFrame:
     """Promoter fields: commission 0 or unparsable gives 10.0; an omitted `active` is false on
     updates and true on inserts."""
-    rate = field("commission_rate").try_cast("double")
+    rate = field("commission_rate").try_cast("decimal(38,10)").cast("double")
     active = field("active")
     return changes.withColumns({
         "name": field("name"),
@@ -320,7 +320,7 @@ DEFAULT_MIN_CONFIDENCE = 0.82
 def settings_changes(requests: DataFrame) -> DataFrame:
     """Automation mode posts with a validity flag: a boolean `enabled` and `min_confidence` in 0..1."""
     from encore.sources.requests import json_fields
-    reqs = distinct_requests(requests).filter((F.col("method") == "POST") & (F.col("path") == "/autopilot"))
+    reqs = distinct_requests(requests.filter((F.col("method") == "POST") & (F.col("path") == "/autopilot")))
     parsed = reqs.select("seq", "received_at", F.expr("try_parse_json(body)").alias("_v"),
                          json_fields(F.col("body")).alias("fields"))
     enabled_type = F.expr("schema_of_variant(try_variant_get(_v, '$.enabled', 'variant'))")

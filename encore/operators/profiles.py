@@ -91,7 +91,7 @@ def customer_profiles(customers: DataFrame, bookings: DataFrame, events: DataFra
                       prefs: DataFrame) -> DataFrame:
     """One nested record per customer: bookings, reservations, recent questionnaires, inferred tastes."""
     ev = events.select(F.col("id").alias("event_id"), "title")
-    bk = reports.distinct_bookings(bookings).filter(F.col("customer_id").isNotNull()).join(ev, "event_id", "left")
+    bk = reports.distinct_bookings(bookings.filter(F.col("customer_id").isNotNull())).join(ev, "event_id", "left")
     b = nest_sorted(bk, "customer_id", ["id", "event_id", "title", "status", "total_cents", "booking_date"],
                     "bookings", [_desc_time("booking_date"), -F.col("id")])
     r = nest_sorted(reservations.filter(F.col("customer_id").isNotNull()), "customer_id",
@@ -117,7 +117,7 @@ def promoter_profiles(promoters: DataFrame, bookings: DataFrame, customers: Data
                       reservations: DataFrame) -> DataFrame:
     """One nested record per promoter: referred bookings, table sales and clients."""
     ev = events.select(F.col("id").alias("event_id"), "title")
-    sales = reports.distinct_bookings(bookings).filter(F.col("promoter_id").isNotNull()).join(ev, "event_id", "left")
+    sales = reports.distinct_bookings(bookings.filter(F.col("promoter_id").isNotNull())).join(ev, "event_id", "left")
     t = nest_sorted(sales, "promoter_id", ["id", "title", "quantity", "total_cents", "status", "booking_date"],
                     "ticket_sales", [_desc_time("booking_date"), -F.col("id")])
     s = nest_sorted(reservations.filter(F.col("promoter_id").isNotNull()), "promoter_id",

@@ -122,7 +122,8 @@ def constraint_violations(tables: TableSet) -> DataFrame:
         broken = df.select("id", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_v"))
         parts.append(broken.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_key"),
                                    F.col("_v.rule").alias("rule"), F.col("_v.columns").alias("columns")))
-        row_hash = F.xxhash64(*[_comparable(df, c) for c in df.columns])
+        values = F.struct(*[_comparable(df, c).alias(c) for c in df.columns])
+        row_hash = F.xxhash64(F.to_json(values, {"ignoreNullFields": "false"}))  # hashing columns would skip nulls
         differing = df.groupBy("id").agg(F.count_distinct(row_hash).alias("_n")).filter(F.col("_n") > 1)
         parts.append(_violations(differing.filter(F.col("id").isNotNull()), name, "unique", "id"))
     by_table: dict[str, list] = {}

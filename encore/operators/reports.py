@@ -23,16 +23,17 @@ from encore.sources.tables import TableSet
 
 
 def distinct_bookings(bookings: DataFrame) -> DataFrame:
-    """One row per booking id; repeated exports of a booking are identical rows."""
+    """One row per booking id; repeated exports of a booking are identical rows. Filter before, so that
+    the filter reaches the scan and only what it keeps is shuffled."""
     return bookings.dropDuplicates(["id"])
 
 
 def not_refunded(bookings: DataFrame) -> DataFrame:
-    return distinct_bookings(bookings).filter(F.col("status") != "refunded")
+    return distinct_bookings(bookings.filter(F.col("status") != "refunded"))
 
 
 def confirmed(bookings: DataFrame) -> DataFrame:
-    return distinct_bookings(bookings).filter(F.col("status") == "confirmed")
+    return distinct_bookings(bookings.filter(F.col("status") == "confirmed"))
 
 
 def _per_event(bookings: DataFrame) -> DataFrame:
@@ -176,15 +177,13 @@ def promoter_event_revenue(bookings: DataFrame, events: DataFrame, promoters: Da
                            limit: int = 50) -> DataFrame:
     """Top show-and-promoter pairs by referred booking revenue, any status."""
     pairs = (
-        distinct_bookings(bookings)
-        .filter(F.col("promoter_id").isNotNull() & F.col("event_id").isNotNull())
+        distinct_bookings(bookings.filter(F.col("promoter_id").isNotNull() & F.col("event_id").isNotNull()))
         .groupBy("event_id", "promoter_id")
         .agg(F.count(F.lit(1)).alias("bookings_count"), F.sum("total_cents").cast("long").alias("revenue_cents"))
     )
     joined = pairs.join(
         events.select(F.col("id").alias("event_id"), "title"), "event_id"
-    ).join(F.broadcast(promoters.select(F.col("id").alias("promoter_id"), F.col("name").alias("promoter_name"))),
-           "promoter_id")
+    ).join(promoters.select(F.col("id").alias("promoter_id"), F.col("name").alias("promoter_name")), "promoter_id")
     out = with_position(
         joined, [F.desc("revenue_cents"), F.asc("event_id"), F.asc("promoter_id")], limit=limit
     )
@@ -228,8 +227,7 @@ def daily_bookings(bookings: DataFrame, now: datetime = DEFAULT_NOW, days: int =
     """Booking count and revenue per UTC day from midnight of today - days onward (no upper bound)."""
     start = utc_today(now) - timedelta(days=days)
     return (
-        distinct_bookings(bookings)
-        .filter(F.col("booking_date") >= F.lit(start).cast("timestamp"))
+        distinct_bookings(bookings.filter(F.col("booking_date") >= F.lit(start).cast("timestamp")))
         .groupBy(F.to_date("booking_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("bookings_count"), F.sum("total_cents").cast("long").alias("revenue_cents"))
         .orderBy("day")
@@ -300,9 +298,9 @@ def promoter_summary(promoters: DataFrame, bookings: DataFrame, reservations: Da
     Joining the three child tables at once would multiply revenue by
     max(1, reservations) x max(1, clients); that figure is still reported, as
     `ticket_revenue_fanout_cents`, computed from the true sums instead of materialising the
-    product.
+    product. It is null where it exceeds 64 bits.
     """
-    referred = distinct_bookings(bookings).filter(F.col("promoter_id").isNotNull())
+    referred = distinct_bookings(bookings.filter(F.col("promoter_id").isNotNull()))
     sales = referred.groupBy("promoter_id").agg(
         F.count(F.lit(1)).alias("ticket_sales_count"),
         F.sum("total_cents").cast("long").alias("ticket_revenue_cents"),
@@ -322,7 +320,8 @@ def promoter_summary(promoters: DataFrame, bookings: DataFrame, reservations: Da
         out = out.withColumn(c, F.coalesce(c, F.lit(0)).cast("long"))
     out = out.withColumn(
         "ticket_revenue_fanout_cents",
-        F.col("ticket_revenue_cents") * F.greatest(F.lit(1), "table_count") * F.greatest(F.lit(1), "client_count"),
+        F.try_multiply(F.try_multiply("ticket_revenue_cents", F.greatest(F.lit(1), "table_count")),
+                       F.greatest(F.lit(1), "client_count")),
     )
     out = with_position(out, [F.desc("created_at"), F.desc("id")])
     return out.select("id", "name", "active", "ticket_sales_count", "ticket_revenue_cents", "table_count",
@@ -385,8 +384,7 @@ def promoter_scorecard(events: DataFrame, bookings: DataFrame, reservations: Dat
     ev = events.select(F.col("id").alias("event_id"), F.col("title").alias("event_title"), "event_date", "venue")
     pr = promoters.select(F.col("id").alias("promoter_id"), F.col("name").alias("promoter_name"))
     tickets = (
-        distinct_bookings(bookings)
-        .filter(F.col("promoter_id").isNotNull() & F.col("event_id").isNotNull())
+        distinct_bookings(bookings.filter(F.col("promoter_id").isNotNull() & F.col("event_id").isNotNull()))
         .groupBy("event_id", "promoter_id")
         .agg(F.sum("quantity").cast("long").alias("tickets_sold"),
              F.sum("total_cents").cast("long").alias("ticket_revenue_cents"))
@@ -405,7 +403,7 @@ def promoter_scorecard(events: DataFrame, bookings: DataFrame, reservations: Dat
                for c in ("tickets_sold", "ticket_revenue_cents", "table_reservations", "table_guests")])
     )
     scored = (
-        both.join(F.broadcast(pr), "promoter_id")
+        both.join(pr, "promoter_id")
         .join(ev, "event_id")
         .withColumn("performance_score", F.col("tickets_sold") + 4 * F.col("table_reservations"))
     )

@@ -32,6 +32,7 @@ KIND_BY_PATH = {
 SMS_FIELDS = ("From", "To", "Body")
 
 JSON_FIELDS = "map<string,string>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def request_kind(path) -> Column:
 
 def json_fields(body) -> Column:
     """Top-level fields of a JSON object as text; null unless the text is a JSON object."""
-    parsed = F.from_json(body, JSON_FIELDS)
+    parsed = F.from_json(body, JSON_FIELDS, STRICT_JSON)
     return F.map_filter(parsed, lambda k, v: v.isNotNull())
 
 

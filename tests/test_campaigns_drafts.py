@@ -58,7 +58,7 @@ def test_audience_needs_consent_and_destination_and_salting_changes_nothing(spar
     assert got == [(1, "email", "a@x", 1), (1, "sms", "+1555", 1550), (1, "social_dm", "@a", 2000),
                    (2, "sms", "555", 1550)]
     salted = sorted((r.customer_id, r.channel, r.destination, len(r.preview))
-                    for r in campaigns.expand_audience(channels, people, broadcast_limit=0, salt_buckets=4).collect())
+                    for r in campaigns.expand_audience(channels, people, salt_buckets=4).collect())
     assert salted == got
 
 
