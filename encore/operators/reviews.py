@@ -1,11 +1,16 @@
-"""The review queue: listing tasks and applying the reviewers' decisions."""
+"""The review queue: listing tasks, applying the reviewers' decisions and carrying out what they approved."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.columns import DEFAULT_NOW, non_empty, ts_lit
+from encore.operators.contacts import as_table, stable_id
 from encore.sources.requests import distinct_requests
+from encore.sources.schemas import AP_OUTREACH_MESSAGES
 from encore.sources.tables import TableSet, ensure_checkpoint_dir, work_dir, write_parquet
 
 PENDING = "pending_approval"
@@ -65,6 +70,43 @@ def decided_tasks(tasks: DataFrame, decisions: DataFrame) -> DataFrame:
     }).select(*tasks.columns)
 
 
+def dispatch(tasks: DataFrame, contacts: DataFrame) -> DataFrame:
+    """What becomes of every approved task: SMS are sent or fail with a reason, all others are queued.
+
+    A reply goes to the number that wrote, any other SMS to its contact's phone, and only with consent.
+    """
+    approved = tasks.filter(F.col("status") == "approved")
+    people = contacts.select(F.col("id").alias("contact_id"), "phone_e164", "sms_opt_in")
+    is_reply = F.coalesce(F.col("task_type") == "inbound_sms_reply", F.lit(False))
+    sender = F.try_variant_get(F.try_parse_json("payload"), "$.from", "string")
+    recipient = F.when(is_reply, sender).otherwise(F.col("phone_e164"))
+    reason = F.when(~(non_empty(recipient) & non_empty("draft_body")), "incomplete").when(
+        ~is_reply & ~F.coalesce("sms_opt_in", F.lit(False)), "opted_out")
+    is_sms = F.coalesce(F.col("channel") == "sms", F.lit(False))
+    judged = approved.join(people, "contact_id", "left").select(
+        F.col("id").alias("task_id"), F.when(~is_sms, "queued").when(reason.isNotNull(), "failed").otherwise("sent").alias("status"),
+        F.when(is_sms, reason).alias("reason"), recipient.alias("recipient"), F.col("draft_body").alias("body"), "contact_id",
+        "event_id")
+    sent = F.col("status") == "sent"
+    return judged.withColumns({"recipient": F.when(sent, F.col("recipient")), "body": F.when(sent, F.col("body"))})
+
+
+def dispatched_tasks(tasks: DataFrame, results: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The task queue with the outcome of every dispatched task, so that a second run finds none of them."""
+    done = results.select(F.col("task_id").alias("_task"), F.col("status").alias("_status"), F.col("reason").alias("_reason"))
+    return tasks.join(done, F.col("id") == F.col("_task"), "left").withColumns({
+        "status": F.coalesce("_status", "status"), "reason": F.coalesce("_reason", "reason"),
+        "updated_at": F.when(F.col("_task").isNotNull(), ts_lit(now)).otherwise(F.col("updated_at"))}).select(*tasks.columns)
+
+
+def sent_messages(results: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """One outbound row for the message log per sent task; its id follows from the task's."""
+    return as_table(results.filter(F.col("status") == "sent").withColumns({
+        "id": stable_id(F.lit("outbound"), "task_id"), "channel": F.lit("sms"), "direction": F.lit("outbound"),
+        "metadata": F.to_json(F.struct(F.col("task_id").alias("agent_task_id"), F.col("recipient").alias("to"))),
+        "created_at": ts_lit(now)}), AP_OUTREACH_MESSAGES)
+
+
 def run_review_queue(spark: SparkSession, location: str) -> DataFrame:
     return review_queue(TableSet(spark, location)["ap_agent_tasks"])
 
@@ -76,3 +118,16 @@ def run_review_decisions(spark: SparkSession, location: str) -> DataFrame:
     decisions = decide(t["ap_agent_tasks"], t["api_requests"].unionByName(t["ap_review_requests"])).checkpoint()
     write_parquet(decided_tasks(t["ap_agent_tasks"], decisions), work_dir(spark, "review_queue"))
     return decisions.drop("received_at")
+
+
+def run_approved_task_dispatch(spark: SparkSession, location: str) -> DataFrame:
+    """Carry out the approved tasks, write the new task queue and message log, and return the outcomes."""
+    t = TableSet(spark, location)
+    ensure_checkpoint_dir(spark)
+    decisions = decide(t["ap_agent_tasks"], t["api_requests"].unionByName(t["ap_review_requests"]))
+    tasks = decided_tasks(t["ap_agent_tasks"], decisions).checkpoint()
+    results = dispatch(tasks, t["ap_contacts"]).checkpoint()
+    folder = work_dir(spark, "approved_task_dispatch")
+    write_parquet(dispatched_tasks(tasks, results), f"{folder}/tasks")
+    write_parquet(t["ap_outreach_messages"].unionByName(sent_messages(results)), f"{folder}/messages")
+    return results.drop("contact_id", "event_id")
