@@ -7,8 +7,8 @@ reservation statuses and delete rows. Each request of the log is one change with
 * inserts of a batch come first and get ids derived from their `seq`;
 * for each key the change with the highest `seq` wins (`max_by` over a struct);
 * an update to an unknown key does nothing;
-* a change that would give a row an email held by another row is rejected, checking
-  against the snapshot plus the earliest claim within the batch.
+* a change that would give a row an email held by another row at that point of the log
+  is rejected.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import empty_to_null, json_true, leading_decimal, leading_integer, non_empty
-from encore.sources.requests import distinct_requests, with_body_fields
-from encore.sources.tables import TableSet
+from encore.sources.requests import distinct_requests, json_flag, with_body_fields
+from encore.sources.tables import TableSet, ensure_checkpoint_dir
 
 ADMIN_PREFIX = "/admin/api/"
 EDITABLE_TARGETS = ("customers", "events", "promoters")
@@ -56,7 +56,7 @@ def admin_changes(requests: DataFrame) -> DataFrame:
     is_update = (F.col("method") == "PUT") & F.col("path").rlike(r"^/admin/api/(customers|events|promoters)/[0-9]+$")
     is_status = (F.col("method") == "PUT") & F.col("path").rlike(status)
     classified = with_body_fields(reqs.filter(is_insert | is_update | is_status)).select(
-        "seq", "received_at", "fields",
+        "seq", "received_at", "fields", json_flag("body", "vip_status").alias("vip"),
         F.when(is_status, F.regexp_extract("path", status, 1)).otherwise(F.regexp_extract("path", edit, 1)).alias(
             "target"),
         F.when(is_insert, F.lit("insert")).when(is_update, F.lit("update")).otherwise(F.lit("status")).alias("op"),
@@ -95,7 +95,7 @@ def customer_values(changes: DataFrame) -> DataFrame:
         "email_opt_in": _bool_default_true("email_opt_in"),
         "sms_opt_in": _bool_default_true("sms_opt_in"),
         "social_opt_in": _bool_default_true("social_opt_in"),
-        "vip_status": F.coalesce(json_true(field("vip_status")), F.lit(False)),
+        "vip_status": F.col("vip"),
         "notes": empty_to_null(field("notes")),
     })
 
@@ -157,19 +157,35 @@ PROMOTER_EDITABLE = ("name", "email", "phone", "instagram_handle", "twitter_hand
 # ---------------------------------------------------------------- applying changes
 
 
-def _email_claims(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Reject changes whose email another row holds: a stored row with another id, or an earlier
-    claim in the batch by another key."""
-    stored = table.select(F.col("email").alias("_email"), F.col("id").alias("_holder"))
-    claims = changes.withColumn("_claimant", F.coalesce(F.col("key_id"), -F.col("seq")))
-    eligible = F.col("complete") & ((F.col("op") == "insert") | F.col("_known").isNotNull())
-    w = Window.partitionBy("email").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    claims = claims.withColumn("_first_claimant",
-                               F.first(F.when(eligible, F.col("_claimant")), ignorenulls=True).over(w))
-    joined = claims.join(stored, claims["email"] == stored["_email"], "left")
-    taken = (F.col("_holder").isNotNull() & (F.coalesce(F.col("key_id") != F.col("_holder"), F.lit(True)))) | (
-        F.coalesce(F.col("_first_claimant") != F.col("_claimant"), F.lit(False)))
-    return joined.withColumn("_dup_email", taken).drop("_email", "_holder", "_claimant", "_first_claimant")
+def taken_emails(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `seq` of every change that would give its row an email which another row holds by then.
+
+    `changes` has seq, id and email. Who holds an email follows from the earlier changes that were
+    applied. So all are first taken as applied and then judged by the holders this implies, again and
+    again until no judgement changes. Each pass settles at least the earliest change still in doubt,
+    in practice all of them within a few passes, and reads only rows that the changes concern.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
+    edits = changes.select("seq", "id", "email", F.lit(True).alias("applied")).checkpoint()
+    rows = table.select(F.lit(None).cast("long").alias("seq"), "id", "email", F.lit(True).alias("applied"))
+    stored = rows.join(edits.select("id"), "id", "left_semi").unionByName(
+        rows.join(edits.select("email"), "email", "left_semi")).distinct().checkpoint()
+    before = (Window.unboundedPreceding, -1)
+    of_row = Window.partitionBy("id").orderBy(F.asc_nulls_first("seq")).rowsBetween(*before)
+    of_email = Window.partitionBy("move.email").orderBy(F.asc_nulls_first("seq"), F.desc("move.holders")).rowsBetween(*before)
+    while True:
+        # an applied change adds a holder to its email and takes one from the email its row had
+        moves = stored.unionByName(edits).withColumn(
+            "had", F.last(F.when(F.col("applied"), F.col("email")), ignorenulls=True).over(of_row)).withColumn(
+            "move", F.explode(F.array(F.struct("email", F.lit(1).alias("holders")),
+                                      F.struct(F.col("had").alias("email"), F.lit(-1).alias("holders")))))
+        holders = F.coalesce(F.sum(F.when(F.col("applied"), F.col("move.holders"))).over(of_email), F.lit(0))
+        others = holders - F.col("had").eqNullSafe(F.col("email")).cast("int")
+        judged = moves.filter(F.col("move.email").isNotNull()).withColumn("free", others == 0).filter(
+            F.col("seq").isNotNull() & (F.col("move.holders") == 1)).select("seq", "id", "email", "applied", "free").checkpoint()
+        if judged.filter(F.col("free") != F.col("applied")).isEmpty():
+            return judged.filter(~F.col("free")).select("seq")
+        edits = judged.select("seq", "id", "email", F.col("free").alias("applied"))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, editable: tuple, unique_email: bool,
@@ -183,8 +199,10 @@ def apply_changes(table: DataFrame, changes: DataFrame, editable: tuple, unique_
     """
     ids = table.select(F.col("id").alias("key_id"), F.lit(True).alias("_known"))
     ch = changes.join(ids, "key_id", "left")
+    ch = ch.withColumn("id", F.when(F.col("op") == "insert", F.lit(new_id_base) + F.col("seq")).otherwise(F.col("key_id")))
     if unique_email:
-        ch = _email_claims(table, ch)
+        possible = ch.filter(F.col("complete") & ((F.col("op") == "insert") | F.col("_known")))
+        ch = ch.join(taken_emails(table, possible).withColumn("_dup_email", F.lit(True)), "seq", "left")
     else:
         ch = ch.withColumn("_dup_email", F.lit(False))
     outcome = (
@@ -196,8 +214,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, editable: tuple, unique_
     ch = ch.withColumn("outcome", outcome)
     outcomes = ch.select("seq", "target", "op", "key_id", "outcome")
 
-    applied = ch.filter(F.col("outcome") == "applied").withColumn(
-        "id", F.when(F.col("op") == "insert", F.lit(new_id_base) + F.col("seq")).otherwise(F.col("key_id")))
+    applied = ch.filter(F.col("outcome") == "applied")
     last = applied.groupBy("id").agg(F.max_by(F.struct("seq", "received_at", *editable), "seq").alias("_c"))
 
     defaults = insert_defaults or {}
@@ -326,7 +343,7 @@ def settings_changes(requests: DataFrame) -> DataFrame:
     enabled_type = F.expr("schema_of_variant(try_variant_get(_v, '$.enabled', 'variant'))")
     conf_type = F.expr("schema_of_variant(try_variant_get(_v, '$.min_confidence', 'variant'))")
     conf = F.expr("try_variant_get(_v, '$.min_confidence', 'double')")
-    valid = (F.coalesce(enabled_type == "BOOLEAN", F.lit(False))
+    valid = (F.col("fields").isNotNull() & F.coalesce(enabled_type == "BOOLEAN", F.lit(False))
              & F.coalesce(conf_type.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.lit(False))
              & F.coalesce(conf.between(0.0, 1.0), F.lit(False)))
     return parsed.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import DEFAULT_NOW, non_empty, ts_lit
 from encore.operators.contacts import as_table, stable_id
-from encore.sources.requests import distinct_requests
+from encore.sources.requests import distinct_requests, json_fields
 from encore.sources.schemas import AP_OUTREACH_MESSAGES
 from encore.sources.tables import TableSet, ensure_checkpoint_dir, work_dir, write_parquet
 
@@ -44,7 +44,8 @@ def decide(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     decisions = posted.select(
         "seq", "received_at", F.lower(F.regexp_extract("path", DECISION_PATH, 1)).alias("task_id"),
         F.regexp_extract("path", DECISION_PATH, 2).alias("decision"),
-        F.when(F.schema_of_variant(reviewer) == "STRING", F.try_variant_get(reviewer, "$", "string")).alias("reviewer"),
+        F.when(json_fields(F.col("body")).isNotNull() & (F.schema_of_variant(reviewer) == "STRING"),
+               F.try_variant_get(reviewer, "$", "string")).alias("reviewer"),
     ).withColumn("valid", (F.col("decision") == "reject") | F.col("reviewer").isNotNull())
     queue = tasks.groupBy(F.lower("id").alias("task_id")).agg(F.max(F.col("status") == PENDING).alias("pending"))
     known = decisions.join(queue, "task_id", "left")

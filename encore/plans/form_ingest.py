@@ -17,19 +17,17 @@ in seq order gives the same tables.
 
 from __future__ import annotations
 
-import json
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import ingest
+from encore.sources.commits import batch_folder, commit
 from encore.sources.requests import decode_once
-from encore.sources.tables import TableSet, local_path, write_parquet
+from encore.sources.tables import TableSet, write_parquet
 
 NEW_BOOKING_ID_BASE = 1_000_000_000_000
-COMMIT_MARKER = "_BATCH_COMMITTED"
 
 
 @dataclass
@@ -117,31 +115,15 @@ def ingest_forms(requests: DataFrame, customers: DataFrame, events: DataFrame, p
 
 
 def publish(result: FormIngestResult, out_dir: str, batch_id: int) -> str:
-    """Write every table of a batch under `out_dir/batch=<id>/`, then the commit marker.
+    """Write every table of a batch under `out_dir/batch=<id>/` and commit the folder.
 
     A replay of the same batch id rewrites the same folder, so nothing is appended twice.
     """
-    folder = f"{out_dir.rstrip('/')}/batch={batch_id:012d}"
-    write_tables(result, folder)
-    marker = local_path(f"{folder}/{COMMIT_MARKER}")
-    os.makedirs(os.path.dirname(marker), exist_ok=True)
-    with open(marker, "w") as fh:
-        json.dump({"batch_id": batch_id, "tables": sorted(result.tables())}, fh)
-    return folder
-
-
-def write_tables(result: FormIngestResult, folder: str) -> None:
-    """Write every table of a batch under `folder`."""
+    folder = batch_folder(out_dir, batch_id)
     for name, df in result.tables().items():
         write_parquet(df, f"{folder}/{name}")
-
-
-def committed_batches(out_dir: str) -> list[str]:
-    root = local_path(out_dir)
-    if not os.path.isdir(root):
-        return []
-    return sorted(os.path.join(out_dir, d) for d in os.listdir(root)
-                  if d.startswith("batch=") and os.path.exists(os.path.join(root, d, COMMIT_MARKER)))
+    commit(result.outcomes.sparkSession, folder)
+    return folder
 
 
 def run_public_form_ingest(spark: SparkSession, location: str) -> DataFrame:

@@ -49,9 +49,20 @@ def request_kind(path) -> Column:
 
 
 def json_fields(body) -> Column:
-    """Top-level fields of a JSON object as text; null unless the text is a JSON object."""
-    parsed = F.from_json(body, JSON_FIELDS, STRICT_JSON)
-    return F.map_filter(parsed, lambda k, v: v.isNotNull())
+    """Top-level fields of a JSON object as text; null unless the text is a JSON object and no more.
+
+    The parser stops at the closing brace. As the first of two elements of a list, an object with
+    anything after it breaks the list or changes its length.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{JSON_FIELDS}>", STRICT_JSON)
+    return F.when(F.size(parsed) == 2, F.map_filter(parsed[0], lambda k, v: v.isNotNull()))
+
+
+def json_flag(body, name: str) -> Column:
+    """Whether the JSON field `name` is true or the number 1; texts never count."""
+    value = F.try_variant_get(F.try_parse_json(body), f"$.{name}", "variant")
+    return F.coalesce((F.schema_of_variant(value) != "STRING") & F.try_variant_get(value, "$", "string").isin("true", "1"),
+                      F.lit(False))
 
 
 def form_entries(body) -> Column:

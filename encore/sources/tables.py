@@ -10,7 +10,6 @@ so loading pins the session time zone to UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,10 +80,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return f"{base}/{job}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -100,11 +96,3 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -1,10 +1,14 @@
 """Rules at their edges: strict JSON, large ids, consent texts, long failure lists. All inputs are made up."""
 
 import datetime as dt
+import random
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from encore.operators import campaigns, ingest, maintenance, reports
+from encore.sources import commits
 from encore.sources.requests import json_fields
 from tests.helpers import BASE, promoters_df, request, requests_df
 
@@ -52,3 +56,51 @@ def test_daily_bookings_filter_reaches_the_scan(spark, sf001):
     bookings = spark.read.parquet(f"{sf001}/crm_bookings.parquet")
     plan = reports.daily_bookings(bookings, dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc))._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(booking_date" in plan
+
+
+def test_text_after_the_object_is_malformed(spark):
+    bodies = spark.createDataFrame([('{"a": 1} x',), ('{"a": 1}{}',), ('{"a": 1},{}',), ('{"a": 1}]',), (' {"a": 1}\n',)], "body string")
+    assert [r[0] for r in bodies.select(json_fields(F.col("body"))).collect()] == [None, None, None, None, {"a": "1"}]
+
+
+def test_only_json_true_or_one_makes_a_vip(spark):
+    rows = [request(i, "/admin/api/customers/1", {"first_name": "A", "email": "a@x", "vip_status": value}, method="PUT")
+            for i, value in enumerate([True, 1, "true", "1", False, 2, None])]
+    changes = maintenance.customer_values(maintenance.admin_changes(requests_df(spark, rows)))
+    assert [r.vip_status for r in changes.orderBy("seq").collect()] == [True, True, False, False, False, False, False]
+
+
+def replay(stored: dict, changes: list) -> set:
+    """Apply (seq, id, email) one by one; returns the seqs whose email another row holds."""
+    held, refused = dict(stored), set()
+    for seq, row, email in sorted(changes):
+        if any(other != row and address == email for other, address in held.items()):
+            refused.add(seq)
+        else:
+            held[row] = email
+    return refused
+
+
+def test_emails_are_judged_at_each_point_of_the_log(spark):
+    stored = {1: "a", 2: "b", 3: "c"}
+    # 1 is refused and so claims nothing; 3 frees c, which 4 takes; 5 then comes too late
+    chosen = [(1, 1, "b"), (2, 2, "b"), (3, 3, "d"), (4, 1, "c"), (5, 3, "c")]
+    rng = random.Random(11)
+    for changes in [chosen, [(seq, rng.randint(1, 8), rng.choice("abcdef")) for seq in range(60)]]:
+        table = spark.createDataFrame(list(stored.items()), "id long, email string")
+        got = maintenance.taken_emails(table, spark.createDataFrame(changes, "seq long, id long, email string"))
+        assert {r.seq for r in got.collect()} == replay(stored, changes)
+    assert replay(stored, chosen) == {1, 5}
+
+
+def test_only_committed_batches_are_read(spark, tmp_path):
+    out = f"file:{tmp_path}/out"
+    assert commits.read_committed(spark, out, "t", "id long").count() == 0
+    for batch in range(3):
+        spark.range(batch, batch + 1).write.parquet(f"{commits.batch_folder(out, batch)}/t")
+    for batch in (0, 1):
+        commits.commit(spark, commits.batch_folder(out, batch))
+    assert sorted(r.id for r in commits.read_committed(spark, out, "t", "id long").collect()) == [0, 1]
+    assert [r.id for r in commits.read_committed(spark, out, "t", "id long", before=1).collect()] == [0]
+    with pytest.raises(AnalysisException):
+        commits.read_committed(spark, out, "missing", "id long")
