@@ -74,7 +74,8 @@ def canonical(text: Column) -> Column:
 
 def known_digests(texts: DataFrame) -> DataFrame:
     """(digest, license) for known texts (license, text); a text with two licences keeps the first by name."""
-    return texts.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license") \
+    return texts.select(canonical(F.col("text")).alias("text"), "license").filter("text != ''") \
+        .select(F.sha2("text", 256).alias("digest"), "license") \
         .groupBy("digest").agg(F.min("license").alias("license"))
 
 
@@ -91,13 +92,18 @@ def find_licenses(docs: DataFrame, texts: DataFrame) -> DataFrame:
     whole_text says that the document is the licence and nothing else, n_lines how many of its lines
     are. Null, empty and blank texts hold no licence. Rows equal in doc_id and text give one result.
     """
-    passages = F.concat(F.array(F.struct("text", F.lit(True).alias("whole"))),
-                        F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("text"), F.lit(False).alias("whole"))))
-    found = docs.select("doc_id", text_hash(docs).alias("text_hash"), F.explode(passages).alias("passage")) \
-        .select("doc_id", "text_hash", "passage.whole", canonical(F.col("passage.text")).alias("text")).filter("text != ''") \
-        .withColumn("digest", F.sha2("text", 256)).join(known_digests(texts), "digest")
+    # digests are made inside the array: as a column of their own the join's null filter would make them again
+    def digests(texts: Column, whole: Column, line: Column) -> Column:
+        return F.transform(texts, lambda text: F.struct(
+            F.sha2(canonical(text), 256).alias("digest"), whole.alias("whole"), line.alias("line")))
+
+    one_line = ~F.contains("text", F.lit("\n"))
+    lines = F.when(one_line, F.array().cast("array<string>")).otherwise(F.split("text", "\n"))
+    found = docs.filter(F.col("text").isNotNull()).select("doc_id", text_hash(docs).alias("text_hash"), F.explode(F.concat(
+        digests(F.array("text"), F.lit(True), one_line), digests(lines, F.lit(False), F.lit(True)))).alias("passage")) \
+        .select("doc_id", "text_hash", "passage.*").join(known_digests(texts), "digest")
     return found.groupBy("doc_id", "text_hash", "license").agg(
-        F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines")).drop("text_hash")
+        F.max("whole").alias("whole_text"), F.count_if("line").alias("n_lines")).drop("text_hash")
 
 
 def run_license_scan(spark: SparkSession, location: str) -> DataFrame:
