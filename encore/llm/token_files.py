@@ -38,16 +38,20 @@ _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 #: In other texts each space begins a word.
 _UNUSUAL = re.compile(r"\s |\0| $")
 
+#: Nor between a letter and one of these signs at the end of a word.
+_CLOSING = frozenset(",.;:!?")
+
 
 def pack_block(ids: np.ndarray) -> bytes:
     """One block; ids are unsigned 32-bit and at most 65,535 of them."""
     low = ids.min()
     rest = ids - low
-    width = int(np.sort(rest)[int(PACKED_SHARE * (len(rest) - 1))]).bit_length()
-    bits = (rest[:, None] >> np.arange(width, dtype=np.uint32)) & 1
+    usual = int(PACKED_SHARE * (len(rest) - 1))
+    width = int(np.partition(rest, usual)[usual]).bit_length()
+    bits = np.unpackbits(rest.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
     large = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.array([], dtype=int)
     head = np.array([(len(ids), len(large), low, width)], dtype=_HEAD)
-    return b"".join([head.tobytes(), np.packbits(bits.astype(np.uint8)).tobytes(),
+    return b"".join([head.tobytes(), np.packbits(bits).tobytes(),
                      large.astype("<u2").tobytes(), (rest[large] >> np.uint32(width)).astype("<u4").tobytes()])
 
 
@@ -87,6 +91,9 @@ class WordTokenizer(dict):
         self.definition, self.tokenizer = definition, None
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in _CLOSING and word[-2:-1].isalpha():
+            ids = self[word] = self[word[:-1]] + self[word[-1]]
+            return ids
         ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return ids
 
