@@ -2,9 +2,12 @@
 
 import hashlib
 import math
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -147,6 +150,46 @@ def test_licenses(spark, docs):
     assert licenses.find_licenses(docs, licenses.known_texts(spark)).count() == 0
 
 
+def test_licence_files(spark):
+    """Each licence as a file of its own: with and without title, and with lines broken elsewhere. The holder is made up."""
+    titles = {key: (licenses.TITLES.get(key) or licenses.NAMES[key])[0] for key in licenses.TEXTS}
+    rows, want = [], {}
+    for key, text in licenses.TEXTS.items():
+        terms = text.split("END OF TERMS")[0].split("Exhibit A - Source")[0]
+        wrapped = ["\n\n".join(part if "Copyright (C)" in part else textwrap.fill(part, width, break_on_hyphens=False)
+                               for part in terms.split("\n\n")) for width in (50, 63, 71, 400)]
+        for body in (text, terms, *wrapped):
+            for head in ("", "Copyright (c) 2020 Somebody\n\n", f"{titles[key]}\n\nCopyright Somebody\nAll rights reserved.\n\n"):
+                want[len(rows)] = key
+                rows.append((len(rows), head + body))
+    pyspark_licenses = Path(pyspark.__file__).parent / "licenses"
+    for name, key in (("d3.min.js", "ISC"), ("jquery", "MIT"), ("join", "BSD-3-Clause"), ("cloudpickle", "BSD-3-Clause")):
+        want[len(rows)] = key
+        rows.append((len(rows), (pyspark_licenses / f"LICENSE-{name}.txt").read_text()))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_texts(spark))
+    assert {r.doc_id: r.license for r in found.filter("whole_text").collect()} == want
+
+
+def test_licence_headers(spark):
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+import os"""
+    gpl = """/* A program.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * More. */"""
+    rows = [(1, apache), (2, gpl), (3, apache.split("\n")[0] + "\nimport os")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_texts(spark)).collect()
+    assert sorted(map(tuple, found)) == [(1, "Apache-2.0", False, 1), (2, "GPL-3.0", False, 0), (3, "Apache-2.0", False, 1)]
+
+
 def test_language_model(spark, docs):
     train = [t for i, t, _ in TEXTS if i != 10]
     counts = Counter(w for t in train for w in [*(t or "").encode().lower().split(), b"\n"])
