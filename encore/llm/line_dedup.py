@@ -14,6 +14,11 @@ from encore.llm.text import as_rows, documents
 
 #: A line on this many sites or more is boilerplate.
 MIN_SITES = 10
+#: The same where sites are the sources of an export, of which there are only about twenty. Documents are not spread evenly
+#: over them: of twenty that share a passage, a third or more may come from one large source and the others meet in some of
+#: the rest, but fewer than five sources in all are very unlikely. Fewer still would take the text of documents that were
+#: merely copied to two or three sources.
+MIN_SOURCES = 5
 #: Estimates this far from the threshold, as a share of it, are trusted; a sketch errs by about 2%.
 MARGIN = 0.2
 
@@ -60,5 +65,9 @@ def remove_boilerplate(docs: DataFrame, site: str, min_sites: int = MIN_SITES) -
 
 
 def run_line_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """Every document without the lines that stand in ten or more sources."""
-    return remove_boilerplate(documents(spark, location), "source")
+    """Every document without the lines that stand in `MIN_SOURCES` or more sources.
+
+    The threshold is low because one large source can hold most documents of a shared passage, which then
+    stands in few others.
+    """
+    return remove_boilerplate(documents(spark, location), "source", MIN_SOURCES)

@@ -142,6 +142,15 @@ def test_line_dedup(spark, empty):
     assert line_dedup.remove_boilerplate(empty, "source").count() == 0
 
 
+def test_passages_mostly_in_one_source(spark, tmp_path):
+    """Twenty documents share each passage, 12 to 16 of them in one source; a copied document is in three sources."""
+    rows = [(100 * p + i, f"own {p} {i}\nshared passage {p}", "large" if i < 12 + p else f"s{i}") for p in range(5) for i in range(20)]
+    rows += [(900 + i, "a copied document", f"s{i}") for i in range(3)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(line_dedup.run_line_dedup(spark, str(tmp_path)).collect())
+    assert {i: r.text for i, r in got.items()} == {i: text.split("\n")[0] for i, text, _ in rows}
+
+
 def test_licenses(spark, docs):
     mit = "Copyright (c) 2020 Somebody\n\n" + licenses.TEXTS["MIT"].upper().replace(",", " , ")
     rows = [(1, mit), (2, "Text.\nReleased under the MIT Licence!\nMore."), (3, "MIT is a school"), (4, None), (5, "")]
