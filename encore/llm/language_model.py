@@ -1,8 +1,9 @@
 """Scoring texts with a language model trained on the corpus itself.
 
 The model predicts a text byte by byte from the bytes before, so words it has never seen get a
-probability too. Counting is a grouping over all training documents. The resulting trie is one file,
-which Spark hands to each executor once and whose tasks map into memory.
+probability too. Counting is a grouping over all training documents. Tasks build the model in parts, so
+it has the same order for a corpus of any size. The parts form one file, which Spark hands to each
+executor once and whose tasks map the parts they need into memory.
 
 A simpler model, word frequencies with a constant added, is scored beside it as a baseline. Frequent
 words are looked up in a broadcast table of fixed size, the others by a join with all counts.
@@ -20,13 +21,14 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.ngram_trie import Trie, build_levels, save
+from encore.llm.ngram_trie import Trie, build_levels, packed
 from encore.llm.text import documents, spaced_words
 from encore.sources.tables import ensure_checkpoint_dir
 
 ORDER = 6
-#: n-grams in a trie at most; if there are more, the order is lowered.
-MAX_GRAMS = 8_000_000
+#: The model has so many parts, and more where they would hold over PART_GRAMS n-grams each. An odd number spreads them evenly.
+MIN_PARTS = 31
+PART_GRAMS = 1_000_000
 #: Words in the broadcast table of counts.
 FREQUENT_WORDS = 200_000
 END = b"\n"
@@ -93,45 +95,77 @@ def corpus_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         .mapInPandas(count, "word binary, gram long, n long").groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def train(counts: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> tuple[str, int]:
-    """Build the trie from the n-grams in `counts` and give it to all executors; returns its name and order."""
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that an n-gram belongs to, by the two bytes before its last."""
+    return (grams >> np.uint64(8)) % np.uint64(65536) % np.uint64(parts)
+
+
+def train(counts: DataFrame, order: int = ORDER, part_grams: int = PART_GRAMS) -> CachedScores:
+    """Build the model from the n-grams in `counts` and give it to all executors.
+
+    Tasks build a trie for each part of the n-grams. Only the counts of byte pairs, 65536 at most, and one
+    finished trie at a time are in the driver's memory, which appends them to a file.
+    """
     spark, grams = counts.sparkSession, counts.filter("gram IS NOT NULL").select("gram", "n")
-    while order > 1 and grams.count() > max_grams:
-        order -= 1
-        grams = grams.withColumn("gram", F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))) \
-            .groupBy("gram").agg(F.sum("n").alias("n"))
-    table = grams.toArrow()  # max_grams rows at most, 16 bytes each
-    keys, times = table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(float)
-    if not len(keys):
-        keys, times = np.array([int.from_bytes(END * order)], dtype=np.uint64), np.ones(1)
+    table = grams.groupBy(F.col("gram").bitwiseAND(F.lit(65535)).alias("pair")).agg(F.sum("n").alias("n"), F.count("n").alias("grams")) \
+        .orderBy("pair").toArrow()
+    pairs = table["pair"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(float)
+    parts = MIN_PARTS + 2 * (int(table["grams"].to_numpy().sum()) // (2 * part_grams))
+    if not len(pairs[0]):
+        pairs = np.array([int.from_bytes(END * 2)], dtype=np.uint64), np.ones(1)
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        levels = build_levels(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(float), order, pairs)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "trie": [packed(levels)]})
+
+    gram = F.col("gram")
+    part = F.shiftright(gram, 8).bitwiseAND(F.lit(65535)) % parts
+    tries = grams.select(part.alias("part"), gram, "n").groupBy("part").applyInPandas(build, "part long, trie binary").checkpoint()
     path = Path(tempfile.mkdtemp(prefix="trie-"))
     path = path / f"{path.name}.bin"
-    save(build_levels(keys, times, order), str(path))
+    begins = {}
+    with open(path, "wb") as file:
+        file.write(packed(build_levels(*pairs, 2)))  # for n-grams of parts that have none
+        for row in tries.toLocalIterator():
+            begins[row.part] = file.tell()
+            file.write(row.trie)
     spark.sparkContext.addFile(str(path))
-    return path.name, order
+    return CachedScores(path.name, order, parts, begins)
 
 
 class CachedScores:
-    """Scores of n-grams from a trie that Spark has handed to the executors as a file.
+    """Scores of n-grams from tries that Spark has handed to the executors as a file.
 
     A table remembers the n-grams met last, one for each hash. As the value of a broadcast variable the
-    object lives as long as the worker process, which opens the trie once for all its tasks.
+    object lives as long as the worker process, which opens each trie once for all its tasks.
     """
 
     _BITS = 21
 
-    def __init__(self, file: str, order: int):
-        self.file, self.order, self.trie = file, order, None
+    def __init__(self, file: str, order: int, parts: int, begins: dict[int, int]):
+        self.file, self.order, self.parts, self.begins, self.tries = file, order, parts, begins, {}
+
+    def _trie(self, part: int) -> Trie:
+        if part not in self.tries:
+            begin = self.begins.get(part)
+            self.tries[part] = Trie(SparkFiles.get(self.file), 2 if begin is None else self.order, begin or 0)
+        return self.tries[part]
+
+    def _look_up(self, grams: np.ndarray) -> np.ndarray:
+        scores, part = np.empty(len(grams)), _part(grams, self.parts).astype(np.int64)
+        by_part = np.argsort(part, kind="stable")
+        for places in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
+            scores[places] = self._trie(int(part[places[0]])).log10(grams[places])
+        return scores
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
-        if self.trie is None:
-            self.trie = Trie(SparkFiles.get(self.file), self.order)
+        if not self.tries:
             self.grams, self.scores = np.full(1 << self._BITS, np.uint64(2 ** 64 - 1)), np.zeros(1 << self._BITS)
         slots = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._BITS)
         scores, new = self.scores[slots], self.grams[slots] != grams
         if new.any():
             missing, place = np.unique(grams[new], return_inverse=True)
-            scores[new] = self.trie.log10(missing)[place]
+            scores[new] = self._look_up(missing)[place]
             self.grams[slots[new]], self.scores[slots[new]] = grams[new], scores[new]
         return scores
 
@@ -146,18 +180,18 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = corpus_counts(docs.filter(is_training)).checkpoint()
-    trie, order = train(counts)
+    model = spark.sparkContext.broadcast(train(counts))
     words = counts.filter("word IS NOT NULL").select("word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    shared, model = spark.sparkContext.broadcast(frequent), spark.sparkContext.broadcast(CachedScores(trie, order))
+    shared = spark.sparkContext.broadcast(frequent)
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double, others array<binary>")
     def score(batches: pd.Series) -> pd.DataFrame:
         scores, known, rows = model.value, shared.value, []
         for texts in _chunks(batches):
-            grams, sizes = byte_grams(texts, order)
+            grams, sizes = byte_grams(texts, scores.order)
             of_text = np.add.reduceat(scores(grams), np.cumsum(sizes) - sizes)
             for text, value in zip(texts, of_text):
                 tokens = [*text, END]

@@ -53,25 +53,33 @@ class RisingNumbers:
         return value
 
 
-def _quantised(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each value, and the 256 values that the bytes stand for."""
-    table = np.quantile(logs, (np.arange(256) + 0.5) / 256)
+def _quantised(logs: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One byte for each value, and the 256 values that the bytes stand for. They are typical of those `counted`; the
+    others only lead to longer n-grams. Where some of these are 0, the last value is 0."""
+    table = np.quantile(logs[counted] if counted.any() else logs, (np.arange(256) + 0.5) / 256)
+    if (logs[~counted] == 0).any():
+        table[-1] = 0
     middles = (table[1:] + table[:-1]) / 2
     return np.searchsorted(middles, logs).astype(np.uint8), table
 
 
-def build_levels(grams: np.ndarray, counts: np.ndarray, order: int) -> dict[str, np.ndarray]:
+def build_levels(grams: np.ndarray, counts: np.ndarray, order: int,
+                 pairs: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, np.ndarray]:
     """The arrays of a trie for distinct n-grams of `order` bytes and how often each occurs.
 
+    With `pairs`, the last two bytes of all n-grams and their counts, `grams` may be a part of them: all those
+    with certain two bytes before the last. For these the trie gives what one of all n-grams would.
+
     Probabilities follow Witten and Bell: after a context seen c times with t different continuations,
     the next shorter context has the weight t / (c + t). The shortest gives each byte 1/256.
     """
     nodes, levels = [np.array([], dtype=np.uint64)] * (order + 2), {}
+    given = [pairs if pairs and k <= 2 else (grams, counts) for k in range(order + 1)]
     for k in range(order, 0, -1):  # what continues n-grams must be there too, even if it never ends one
-        nodes[k] = np.unique(np.concatenate([last_bytes(grams, k), nodes[k + 1] >> BYTE]))
+        nodes[k] = np.unique(np.concatenate([last_bytes(given[k][0], k), nodes[k + 1] >> BYTE]))
     shorter, shorter_nodes = np.array([1 / 256]), np.array([0], dtype=np.uint64)
     for k in range(1, order + 1):
-        seen = np.bincount(np.searchsorted(nodes[k], last_bytes(grams, k)), counts, len(nodes[k]))
+        seen = np.bincount(np.searchsorted(nodes[k], last_bytes(given[k][0], k)), given[k][1], len(nodes[k]))
         group = np.searchsorted(shorter_nodes, nodes[k] >> BYTE)
         total = np.bincount(group, seen, len(shorter_nodes))
         kinds = np.bincount(group, seen > 0, len(shorter_nodes))
@@ -80,37 +88,42 @@ def build_levels(grams: np.ndarray, counts: np.ndarray, order: int) -> dict[str,
         here = seen / np.maximum(total + kinds, 1)[group] + back[group] * less
         begins = RisingNumbers.of(np.searchsorted(group, np.arange(len(shorter_nodes) + 1)))
         levels[f"last{k}"] = last_bytes(nodes[k], 1).astype(np.uint8)
-        levels[f"chance{k}"], levels[f"chances{k}"] = _quantised(np.log10(here))
-        levels[f"back{k}"], levels[f"backs{k}"] = _quantised(np.log10(back))
+        levels[f"chance{k}"], levels[f"chances{k}"] = _quantised(np.log10(here), seen > 0)
+        levels[f"back{k}"], levels[f"backs{k}"] = _quantised(np.log10(back), kinds > 0)
         levels |= {f"low{k}": begins.low, f"high{k}": begins.high, f"ranks{k}": begins.ranks, f"width{k}": np.array([begins.width])}
         shorter, shorter_nodes = here, nodes[k]
     return levels
 
 
-def save(levels: dict[str, np.ndarray], path: str) -> None:
-    """Write the arrays one after the other, behind a line that says where each one is."""
+def packed(levels: dict[str, np.ndarray]) -> bytes:
+    """The arrays one after the other, behind a line that says where each one is."""
     at, places = 0, {}
     for name, array in levels.items():
         places[name] = (array.dtype.str, len(array), at)
         at += -(-array.nbytes // 8) * 8
     head = json.dumps(places).encode()
+    return b"".join([head, b" " * (-(len(head) + 1) % 8), b"\n",
+                     *[part for array in levels.values() for part in (array.tobytes(), bytes(-array.nbytes % 8))]])
+
+
+def save(levels: dict[str, np.ndarray], path: str) -> None:
     with open(path, "wb") as file:
-        file.write(head + b" " * (-(len(head) + 1) % 8) + b"\n")
-        for array in levels.values():
-            file.write(array.tobytes() + bytes(-array.nbytes % 8))
+        file.write(packed(levels))
 
 
 class Trie:
-    """Reads a saved trie without loading it; the processes of a machine share its pages."""
+    """Reads a saved trie, which begins at byte `begin` of a file, without loading it; the processes of a machine
+    share its pages."""
 
-    def __init__(self, path: str, order: int):
+    def __init__(self, path: str, order: int, begin: int = 0):
         with open(path, "rb") as file:
+            file.seek(begin)
             head = file.readline()
         data, places = np.memmap(path, mode="r"), json.loads(head)
 
         def array(name: str) -> np.ndarray:
             kind, length, at = places[name]
-            start = len(head) + at
+            start = begin + len(head) + at
             return data[start:start + length * np.dtype(kind).itemsize].view(kind)
 
         self.order = order

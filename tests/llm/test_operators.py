@@ -211,6 +211,37 @@ def test_language_model(spark, docs):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_model_keeps_its_order_in_parts(spark, tmp_path):
+    """However many n-grams a part may hold, scores are those of one trie of all n-grams."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join("".join(rng.choice(list("abcde"), rng.integers(1, 7))) for _ in range(200)) for _ in range(20)]
+    counts = language_model.corpus_counts(spark.createDataFrame([(t,) for t in texts], "text string")).cache()
+    grams = counts.filter("gram IS NOT NULL").toPandas()
+    keys, times = grams["gram"].to_numpy().astype(np.uint64), grams["n"].to_numpy().astype(float)
+    ngram_trie.save(ngram_trie.build_levels(keys, times, language_model.ORDER), str(tmp_path / "trie"))
+    asked = np.unique(np.concatenate([keys, keys ^ np.uint64(3), keys ^ np.uint64(1 << 24), rng.integers(0, 2 ** 48, 99).astype(np.uint64)]))
+    want = ngram_trie.Trie(str(tmp_path / "trie"), language_model.ORDER).log10(asked)
+    for part_grams in (10 ** 6, 100):
+        model = language_model.train(counts, language_model.ORDER, part_grams)
+        assert model.order == language_model.ORDER and np.abs(model(asked) - want).mean() < 0.01  # one byte a value
+
+
+def test_trie_of_a_part_is_exact(tmp_path, monkeypatch):
+    """With values kept in full, a part's trie gives its n-grams exactly what the trie of all n-grams gives."""
+    monkeypatch.setattr(ngram_trie, "_quantised", lambda logs, counted: (np.arange(len(logs)), logs))
+    rng = np.random.default_rng(7)
+    keys, times = np.unique(language_model.byte_grams([["".join(rng.choice(list("abcd"), 5)).encode() for _ in range(900)]], 6)[0], return_counts=True)
+    times = times.astype(float)
+    pairs, place = np.unique(keys & np.uint64(65535), return_inverse=True)
+    asked = np.unique(np.concatenate([keys, keys ^ np.uint64(3), keys ^ np.uint64(1 << 24), keys ^ np.uint64(1 << 40)]))
+    ngram_trie.save(ngram_trie.build_levels(keys, times, 6), str(tmp_path / "all"))
+    want = ngram_trie.Trie(str(tmp_path / "all"), 6).log10(asked)
+    for part in np.unique(language_model._part(keys, 5)):
+        own, mine = language_model._part(keys, 5) == part, language_model._part(asked, 5) == part
+        ngram_trie.save(ngram_trie.build_levels(keys[own], times[own], 6, (pairs, np.bincount(place, times))), str(tmp_path / f"{part}"))
+        assert np.allclose(ngram_trie.Trie(str(tmp_path / f"{part}"), 6).log10(asked[mine]), want[mine], atol=1e-9)
+
+
 def test_trie_probabilities_add_up(tmp_path):
     grams, _ = language_model.byte_grams([b"the cat sat on the mat".split(), [], b"the dog".split()], 4)
     levels = ngram_trie.build_levels(*[x.astype(t) for x, t in zip(np.unique(grams, return_counts=True), (np.uint64, float))], 4)
