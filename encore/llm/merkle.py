@@ -175,3 +175,10 @@ def folded(leaf: Column, proof: Column) -> Column:
 def proof_digest(proof: Column) -> Column:
     """SHA-256 over all siblings of a proof, from the record's to those below the root."""
     return F.sha2(F.replace(F.array_join(proof, ""), F.lit(OWN), F.lit("")), 256)
+
+
+def verify(proved: DataFrame, received: Column) -> DataFrame:
+    """The rows of a `manifest` with folded_root, the root that follows from the digest of a record as it was
+    `received`, and verified, whether it is the manifest's. A null digest, of a record that is missing, is not."""
+    root = folded(received, F.col("proof"))
+    return proved.withColumn("folded_root", root).withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from array import array
 from pathlib import Path
@@ -31,15 +32,18 @@ BLOCK = 1024
 PACKED_SHARE = 0.97
 END_ID = 2
 _HEAD = np.dtype([("count", "<u2"), ("exceptions", "<u2"), ("minimum", "<u4"), ("width", "u1")])
-#: Words whose ids a worker process remembers.
-_CACHED_WORDS = 1_000_000
+#: Words a worker process meets before it forgets those it has not met since as many words earlier.
+_CACHED_WORDS = 600_000
 #: No token of a byte-level vocabulary with the usual split pattern reaches across such a place.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 #: In other texts each space begins a word.
 _UNUSUAL = re.compile(r"\s |\0| $")
-
-#: Nor between a letter and one of these signs at the end of a word.
-_CLOSING = frozenset(",.;:!?")
+#: The characters by which byte-level vocabularies write bytes: printable ones stand for themselves, the others
+#: for those from 256 on, in order.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: Nor between a letter and a run of these signs at the end of a word.
+_SIGNS = string.punctuation
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -82,28 +86,47 @@ class WordTokenizer(dict):
     """Encodes whole texts with a byte-level tokenizer, and maps each word it has met to its ids.
 
     Text is cut before single spaces between words, where such a tokenizer never joins anything, so
-    the ids are those of the whole text. Names of special tokens in a text are ordinary text. As the
-    value of a broadcast variable it lives as long as the worker process and serves all its tasks.
+    the ids are those of the whole text. A word met for the first time is cut further, at a line break
+    and before the signs that end it, as its parts are more likely known. A text that names a special
+    token is encoded in one piece, and the name becomes that token's id, as the tokenizer has it. As the
+    value of a broadcast variable the table lives as long as the worker process and serves all its tasks.
     """
 
     def __init__(self, definition: str):
         super().__init__()
-        self.definition, self.tokenizer = definition, None
+        self.definition, self.tokenizer, self.earlier = definition, None, {}
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in _CLOSING and word[-2:-1].isalpha():
-            ids = self[word] = self[word[:-1]] + self[word[-1]]
+        if word in self.earlier:
+            ids = self[word] = self.earlier[word]
             return ids
-        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        before, line_break, after = word.partition("\n")
+        stem = word.rstrip(_SIGNS)
+        if line_break and before and after and not (before[-1].isspace() or after[0].isspace()):
+            return self[before] + self[line_break] + self[after]  # such pairs seldom come back
+        if len(stem) < len(word) and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        elif word.removeprefix(" ").isalpha():  # one unit for the tokenizer's model, which takes half the time alone
+            units = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SIGNS))
+            ids = array("I", [unit.id for unit in units]).tobytes()
+        else:
+            ids = self._encoded(word)
+        self[word] = ids
         return ids
 
+    def _encoded(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         if self.tokenizer is None:
             from tokenizers import Tokenizer
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
             self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True
+            self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(name in text for name in self.special):
+            return np.frombuffer(self._encoded(text), dtype=np.uint32)
         if len(self) > _CACHED_WORDS:
+            self.earlier = dict(self)
             self.clear()
         words = _WORD_START.split(text) if _UNUSUAL.search(text) else text.replace(" ", "\0 ").split("\0")
         return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.uint32)

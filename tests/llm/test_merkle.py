@@ -30,9 +30,8 @@ def test_manifest_equals_plain_trees(spark, monkeypatch, height, sizes):
     monkeypatch.setattr(merkle, "HEIGHT", height)
     rows = [(i if i else None, source, digest(f"{source}{i // 2 if source == 'b' else i}"), "x") for source, n in sizes.items() for i in range(n)]
     records = spark.createDataFrame(rows, "doc_id long, source string, leaf string, root string")
-    got = merkle.manifest(records).withColumns({
-        "folded": merkle.folded(F.col("leaf"), F.col("proof")), "changed": merkle.folded(F.lit(digest("other")), F.col("proof")),
-        "siblings": merkle.proof_digest(F.col("proof"))}).collect()
+    received = F.when(F.col("row.doc_id") % 3 == 0, F.lit(digest("other"))).when(F.col("row.doc_id") % 3 == 1, F.col("leaf"))
+    got = merkle.verify(merkle.manifest(records), received).withColumn("siblings", merkle.proof_digest(F.col("proof"))).collect()
 
     groups = sorted({r[1] for r in rows}, key=lambda s: (s is not None, (s or "").encode()))
     trees = {s: sorted((r for r in rows if r[1] == s), key=lambda r: (r[0] is not None, r[0] or 0, r[2])) for s in groups}
@@ -41,7 +40,8 @@ def test_manifest_equals_plain_trees(spark, monkeypatch, height, sizes):
     want = {(r[1], r[0]): (r[2], plain[s][0], root, digest("".join(plain[s][1][i] + upper[g])))
             for g, s in enumerate(groups) for i, r in enumerate(trees[s])}
     assert {(r.row.source, r.row.doc_id): (r.leaf, r.subroot, r.root, r.siblings) for r in got} == want
-    assert len(got) == len(rows) and all(r.folded == root != r.changed for r in got)
+    assert len(got) == len(rows)
+    assert all(r.verified == (r.folded_root == root) == ((r.row.doc_id or 2) % 3 == 1) for r in got)
 
 
 def test_empty_table(spark):

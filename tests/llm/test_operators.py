@@ -127,6 +127,9 @@ def test_token_files_round_trip(spark, docs, empty):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), token_files.zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert len(rows) == len(TEXTS) and token_files.token_digests(empty).count() == 0
+    words = token_files.WordTokenizer(plain.to_str())
+    for text in ("a<|endoftext|> b", "<|endoftext|>", "one.\nTwo's $$$ x\n\ny", "1st,  2nd; né.\n", " a\n b\t. c_d?! ", "中文 word…"):
+        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
     rng = np.random.default_rng(3)
     for size in (1, 2, 1023, 1024, 5000):
         for top in (1, 2 ** 16, 2 ** 32):
