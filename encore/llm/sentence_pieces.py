@@ -29,6 +29,8 @@ FREQUENT_WORDS = 100_000
 #: Further words that a worker process remembers.
 _CACHED_WORDS = 600_000
 _COUNTED_WORDS = 1_000_000
+#: Texts that are encoded together, in characters.
+_GROUP_CHARS = 2_000_000
 _WORD_START = re.compile("(?<=[^ ]) ")
 
 
@@ -68,18 +70,14 @@ class WordTable(dict):
         for word, ids in zip(words, self.processor.encode(words, num_threads=1)):
             self[word] = array("i", ids).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        words = marked_words(text)
-        new = set(words).difference(self)
-        if new:
-            if len(self) > len(self.frequent) + _CACHED_WORDS:
-                self.clear()
-                self.update(self.frequent)
-                new = set(words).difference(self)
-            self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; words that are new to the table are encoded together."""
+        words = [marked_words(text) if text else [] for text in texts]
+        if len(self) > len(self.frequent) + _CACHED_WORDS:
+            self.clear()
+            self.update(self.frequent)
+        self.learn({word for of_text in words for word in of_text if word not in self})
+        return [b"".join(map(self.__getitem__, of_text)) for of_text in words]
 
 
 def _received(model: bytes, frequent: dict[str, bytes]) -> WordTable:
@@ -110,6 +108,18 @@ def frequent_words(texts: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
     return counts.orderBy(F.desc("n"), "word").limit(limit).toArrow()["word"].to_pylist()
 
 
+def _groups(texts: pa.Array):
+    """Lists of texts, of about _GROUP_CHARS characters together."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size > _GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def _model(path: str | None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
 
@@ -124,7 +134,7 @@ def encoded(docs: DataFrame, model: str | None = None, name: str = "ids") -> Dat
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(text.as_py()) for text in texts]
+        ids = [of_text for group in _groups(texts) for of_text in shared.value.encode(group)]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
 
