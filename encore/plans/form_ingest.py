@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from encore.operators import ingest
 from encore.sources.commits import batch_folder, commit
@@ -29,6 +30,10 @@ from encore.sources.tables import TableSet, write_parquet
 
 NEW_BOOKING_ID_BASE = 1_000_000_000_000
 
+SUBSCRIBERS = StructType([StructField("email", StringType()), StructField("subscribed_at", TimestampType()), StructField("active", BooleanType())])
+LINKS = StructType([StructField("promoter_id", LongType()), StructField("customer_id", LongType()), StructField("email", StringType()),
+                    StructField("referred_via", StringType()), StructField("created_at", TimestampType())])
+
 
 @dataclass
 class FormIngestResult:
@@ -57,7 +62,13 @@ def public_requests(requests: DataFrame) -> DataFrame:
 def ingest_forms(requests: DataFrame, customers: DataFrame, events: DataFrame, promoters: DataFrame,
                  subscribers: DataFrame | None = None, links: DataFrame | None = None) -> FormIngestResult:
     """Run the whole public form ingest over one batch of the request log."""
-    decoded = decode_once(public_requests(requests))
+    return ingest_decoded(decode_once(public_requests(requests)), customers, events, promoters, subscribers, links)
+
+
+def ingest_decoded(decoded: DataFrame, customers: DataFrame, events: DataFrame, promoters: DataFrame,
+                   subscribers: DataFrame | None = None, links: DataFrame | None = None) -> FormIngestResult:
+    """The same for requests that are decoded already. Of the customers, subscribers and links, those with
+    the requests' emails are enough; the new customer table then has no others either."""
     validated = ingest.validate_forms(decoded).select("seq", F.col("reason").alias("_v_reason"))
     priced = ingest.price_bookings(decoded, events)
     reservations = ingest.ingest_reservations(decoded, promoters)
@@ -114,14 +125,15 @@ def ingest_forms(requests: DataFrame, customers: DataFrame, events: DataFrame, p
     )
 
 
-def publish(result: FormIngestResult, out_dir: str, batch_id: int) -> str:
-    """Write every table of a batch under `out_dir/batch=<id>/` and commit the folder.
+def publish(result: FormIngestResult, out_dir: str, batch_id: int, leave_out: tuple[str, ...] = ()) -> str:
+    """Write every table of a batch, but those to `leave_out`, under `out_dir/batch=<id>/` and commit the folder.
 
     A replay of the same batch id rewrites the same folder, so nothing is appended twice.
     """
     folder = batch_folder(out_dir, batch_id)
     for name, df in result.tables().items():
-        write_parquet(df, f"{folder}/{name}")
+        if name not in leave_out:
+            write_parquet(df, f"{folder}/{name}")
     commit(result.outcomes.sparkSession, folder)
     return folder
 

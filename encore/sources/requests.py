@@ -111,12 +111,17 @@ def with_body_fields(df: DataFrame, name: str = "fields") -> DataFrame:
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
-    """Decode every distinct request: kind, outcome, reject reason and field map.
+    """Decode every distinct request, as `decode_rows` does."""
+    return decode_rows(distinct_requests(requests))
+
+
+def decode_rows(requests: DataFrame) -> DataFrame:
+    """Add kind, outcome, reject reason and field map to requests.
 
     Rejections, in order: `too_large` (non-SMS public bodies over 10 KB), `malformed` (the
     body is not an object), `missing_field` (an SMS without From, To or Body).
     """
-    reqs = with_body_fields(distinct_requests(requests).withColumn("kind", request_kind("path")), "_fields")
+    reqs = with_body_fields(requests.withColumn("kind", request_kind("path")), "_fields")
     too_large = ~F.col("kind").isin("sms", "other") & (F.octet_length("body") > MAX_BODY_BYTES)
     sms_incomplete = (F.col("kind") == "sms") & ~F.forall(
         F.array(*[F.lit(f) for f in SMS_FIELDS]), lambda f: F.array_contains(F.map_keys("_fields"), f)
