@@ -26,9 +26,11 @@ from encore.functions.columns import (
     non_empty,
     split_words,
 )
-from encore.sources.requests import accepted, decode_requests, decoded_requests_sql, json_value_list
+from encore.sources.requests import accepted, decode_once, decode_requests, decoded_requests_sql, json_value_list
 
 PUBLIC_KINDS = ("booking", "reservation", "contact", "subscribe", "preference")
+#: Forms that create or update customers.
+CUSTOMER_KINDS = ("booking", "reservation", "preference")
 
 # required non-empty fields per form, in the order they are checked
 REQUIRED_FIELDS = {
@@ -354,13 +356,6 @@ def referral_pairs(decoded: DataFrame, events: DataFrame, promoters: DataFrame)
     )
 
 
-def link_promoter_clients(links: DataFrame | None, pairs: DataFrame) -> DataFrame:
-    """Append the pairs not yet linked; a pair seen again adds nothing."""
-    if links is None:
-        return pairs
-    return links.unionByName(pairs.join(links.select("promoter_id", "email"), ["promoter_id", "email"], "left_anti"))
-
-
 # ---------------------------------------------------------------- automation table holds
 
 HOLD_MINUTES = 15
@@ -410,70 +405,65 @@ def table_holds(requests: DataFrame, venue_tables: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entry points over a location
 
 
-def _decoded(t):
-    from encore.sources.requests import decode_once
-    return decode_once(t["api_requests"])
-
-
 def run_form_validation(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
-    return form_validation(_decoded(TableSet(spark, location)))
+    return form_validation(decode_requests(TableSet(spark, location)["api_requests"], *PUBLIC_KINDS))
 
 
 def run_referral_resolution(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
-    return referral_resolution(_decoded(t), t["crm_promoters"])
+    return referral_resolution(decode_requests(t["api_requests"], "booking", "reservation", "preference"), t["crm_promoters"])
 
 
 def run_booking_pricing(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
-    return booking_pricing(_decoded(t), t["crm_events"])
+    return booking_pricing(decode_requests(t["api_requests"], "booking"), t["crm_events"])
 
 
 def run_reservation_ingest(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
-    return reservation_ingest(_decoded(t), t["crm_promoters"])
+    return reservation_ingest(decode_once(t["api_requests"], "reservation"), t["crm_promoters"])
 
 
 def run_contact_message_ingest(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
-    return ingest_contact_messages(_decoded(TableSet(spark, location)))
+    return ingest_contact_messages(decode_requests(TableSet(spark, location)["api_requests"], "contact"))
 
 
 def run_subscriber_ingest(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
-    return ingest_subscribers(_decoded(TableSet(spark, location)))
+    return ingest_subscribers(decode_requests(TableSet(spark, location)["api_requests"], "subscribe"))
 
 
 def run_preference_ingest(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
-    return preference_ingest(_decoded(TableSet(spark, location)))
+    return preference_ingest(decode_requests(TableSet(spark, location)["api_requests"], "preference"))
 
 
 def run_preference_apply(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
-    return latest_preferences(ingest_preferences(_decoded(TableSet(spark, location))))
+    return latest_preferences(ingest_preferences(decode_requests(TableSet(spark, location)["api_requests"], "preference")))
 
 
 def run_customer_upsert(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
-    return customer_upsert(t["crm_customers"], _decoded(t), t["crm_events"], t["crm_promoters"])
+    return customer_upsert(t["crm_customers"], decode_once(t["api_requests"], *CUSTOMER_KINDS), t["crm_events"], t["crm_promoters"])
 
 
 def run_customer_spend_accumulation(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
-    return customer_spend_accumulation(t["crm_customers"], _decoded(t), t["crm_events"], t["crm_promoters"])
+    return customer_spend_accumulation(t["crm_customers"], decode_once(t["api_requests"], *CUSTOMER_KINDS), t["crm_events"], t["crm_promoters"])
 
 
 def run_promoter_client_links(spark, location: str) -> DataFrame:
     from encore.sources.tables import TableSet
     t = TableSet(spark, location)
-    return referral_pairs(_decoded(t), t["crm_events"], t["crm_promoters"])
+    return referral_pairs(decode_once(t["api_requests"], *CUSTOMER_KINDS), t["crm_events"], t["crm_promoters"])
 
 
 def run_table_holds(spark, location: str) -> DataFrame:

@@ -470,7 +470,7 @@ def run_available_tables(spark, location: str) -> DataFrame:
 def run_sms_sender_resolution(spark, location: str) -> DataFrame:
     from encore.sources.requests import decode_requests
     t = TableSet(spark, location)
-    return sms_sender_resolution(decode_requests(t["api_requests"]), t["ap_contacts"])
+    return sms_sender_resolution(decode_requests(t["api_requests"], "sms"), t["ap_contacts"])
 
 
 def run_customer_search(spark, location: str) -> DataFrame:
@@ -492,13 +492,13 @@ def run_reservation_listing(spark, location: str) -> DataFrame:
 def run_inbox_listing(spark, location: str) -> DataFrame:
     from encore.operators.ingest import ingest_contact_messages
     from encore.sources.requests import decode_requests
-    return list_messages(ingest_contact_messages(decode_requests(TableSet(spark, location)["api_requests"])))
+    return list_messages(ingest_contact_messages(decode_requests(TableSet(spark, location)["api_requests"], "contact")))
 
 
 def run_subscriber_listing(spark, location: str) -> DataFrame:
     from encore.operators.ingest import ingest_subscribers
     from encore.sources.requests import decode_requests
-    return list_subscribers(ingest_subscribers(decode_requests(TableSet(spark, location)["api_requests"])))
+    return list_subscribers(ingest_subscribers(decode_requests(TableSet(spark, location)["api_requests"], "subscribe")))
 
 
 def run_customer_reservations(spark, location: str) -> DataFrame:

@@ -136,7 +136,7 @@ def promoter_profiles(promoters: DataFrame, bookings: DataFrame, customers: Data
 
 
 def _prefs(t: TableSet) -> DataFrame:
-    return ingest_preferences(decode_requests(t["api_requests"]))
+    return ingest_preferences(decode_requests(t["api_requests"], "preference"))
 
 
 def run_recent_preferences(spark, location: str) -> DataFrame:

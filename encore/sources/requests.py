@@ -4,8 +4,8 @@ Every form post, admin change, webhook call and automation request is one row of
 request log. Decoding turns its raw body into a `map<string,string>` of top-level fields,
 so every later step is a plain column expression over `fields['name']`:
 
-* JSON bodies go through `from_json` (numbers and booleans become their JSON text, lists
-  and objects compact JSON, JSON nulls are dropped);
+* JSON bodies go through `from_json` (numbers and booleans become their JSON text, 1.50 as it
+  was posted, lists and objects compact JSON, JSON nulls are dropped);
 * URL-encoded bodies are split on `&` and `=` and each part is `try_url_decode`d
   (`+` is a space, `%XX` is UTF-8); a bad escape makes the body malformed.
 
@@ -48,14 +48,26 @@ def request_kind(path) -> Column:
     return expr
 
 
+#: A number in JSON text, after everything since the last one: other signs and whole strings.
+_JSON_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)')
+#: Stands around numbers while they are parsed as strings; a character that Unicode leaves without meaning.
+_MARK = "\ue000"
+
+
 def json_fields(body) -> Column:
     """Top-level fields of a JSON object as text; null unless the text is a JSON object and no more.
 
-    The parser stops at the closing brace. As the first of two elements of a list, an object with
-    anything after it breaks the list or changes its length.
+    Spark's parser rewrites numbers, so they are parsed as marked strings. It also stops at the closing
+    brace: as the first of two elements of a list, an object with anything after it breaks the list or
+    changes its length.
     """
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{JSON_FIELDS}>", STRICT_JSON)
-    return F.when(F.size(parsed) == 2, F.map_filter(parsed[0], lambda k, v: v.isNotNull()))
+    free = F.instr(body, _MARK) == 0
+    marked = F.when(free, F.regexp_replace(body, F.lit(_JSON_NUMBER), F.lit(f'$1"{_MARK}$2{_MARK}"'))).otherwise(body)
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), f"array<{JSON_FIELDS}>", STRICT_JSON)
+    fields = F.map_filter(parsed[0], lambda k, v: v.isNotNull())
+    as_posted = F.transform_values(fields, lambda k, v: F.when(free, F.regexp_replace(v, f'"?{_MARK}"?', "")).otherwise(v))
+    return F.when(F.size(parsed) == 2, as_posted)
 
 
 def json_flag(body, name: str) -> Column:
@@ -110,8 +122,14 @@ def with_body_fields(df: DataFrame, name: str = "fields") -> DataFrame:
         name, F.when(is_json, json_fields(F.col("body"))).otherwise(entries_to_fields("_entries"))).drop("_entries")
 
 
-def decode_requests(requests: DataFrame) -> DataFrame:
-    """Decode every distinct request, as `decode_rows` does."""
+def decode_requests(requests: DataFrame, *kinds: str) -> DataFrame:
+    """Decode every distinct request, or only those of some kinds, as `decode_rows` does.
+
+    Name the kinds where that is possible: the filter on their paths then reaches the scan, and no
+    other bodies are read.
+    """
+    if kinds:
+        requests = requests.filter(F.col("path").isin([path for path, kind in KIND_BY_PATH.items() if kind in kinds]))
     return decode_rows(distinct_requests(requests))
 
 
@@ -139,7 +157,7 @@ def decode_rows(requests: DataFrame) -> DataFrame:
     )
 
 
-def decode_once(requests: DataFrame) -> DataFrame:
+def decode_once(requests: DataFrame, *kinds: str) -> DataFrame:
     """Decoded requests written once to the checkpoint folder, for jobs that read them many times.
 
     Parsing bodies is the costly part of every request job; checkpointing it cuts the
@@ -148,7 +166,7 @@ def decode_once(requests: DataFrame) -> DataFrame:
     """
     from encore.sources.tables import ensure_checkpoint_dir
     ensure_checkpoint_dir(requests.sparkSession)
-    return decode_requests(requests).checkpoint(eager=True)
+    return decode_requests(requests, *kinds).checkpoint(eager=True)
 
 
 def request_decode(requests: DataFrame) -> DataFrame:
