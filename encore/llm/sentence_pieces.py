@@ -35,8 +35,9 @@ _WORD_START = re.compile("(?<=[^ ]) ")
 
 
 def marked_words(text: str) -> list[str]:
-    """The words of a text, each without the mark before it; more marks before a word belong to it."""
-    return _WORD_START.split(text.replace(MARK, " "))
+    """The words of a text that isn't empty, each without the mark before it; more marks before a word belong to it."""
+    text = text.replace(MARK, " ")
+    return _WORD_START.split(text) if "  " in text or text[0] == " " else text.split(" ")
 
 
 def load(model: bytes):
@@ -103,7 +104,7 @@ def frequent_words(texts: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
                     words.clear()
         yield rows()
 
-    counts = texts.select("text").filter("text IS NOT NULL").mapInPandas(count, "word string, n long") \
+    counts = texts.select("text").filter("text != ''").mapInPandas(count, "word string, n long") \
         .groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1")
     return counts.orderBy(F.desc("n"), "word").limit(limit).toArrow()["word"].to_pylist()
 
@@ -147,7 +148,9 @@ def decoded(spark: SparkSession, ids: Column, model: str | None = None) -> Colum
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([shared.value(ids.as_py()) for ids in lists], pa.string())
+        ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        texts = [shared.value(ids[start:end].tolist()) for start, end in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return decode(ids)
 
@@ -158,10 +161,10 @@ class _Decoder:
     def __init__(self, model: bytes):
         self.model, self.processor = model, None
 
-    def __call__(self, ids: list[int] | None) -> str | None:
+    def __call__(self, ids: list[int]) -> str:
         if self.processor is None:
             self.processor = load(self.model)
-        return None if ids is None else self.processor.decode(ids)
+        return self.processor.decode(ids)
 
 
 def run_sentence_pieces(spark: SparkSession, location: str) -> DataFrame:
