@@ -197,6 +197,27 @@ def campaign_totals(campaign_seqs: DataFrame, messages: DataFrame) -> DataFrame:
     return out.withColumn("status", F.lit("completed"))
 
 
+def count_deliveries(channels: DataFrame, customers: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+    """The `campaign_totals` of campaigns, from their (seq, channel) rows, without building their outbox.
+
+    A campaign attempts as many deliveries as customers can be reached on its channels, which is counted once
+    for all campaigns. All are queued but those with a receipt. Each receipt is looked up by its campaign's
+    channel and its customer, so that strays don't count.
+    """
+    pairs = channels.select("seq", "channel").distinct()
+    reach = reachable(customers).groupBy("channel").agg(F.count(F.lit(1)).alias("reached"))  # one row for each channel
+    totals = pairs.join(F.broadcast(reach), "channel", "left").groupBy("seq").agg(F.coalesce(F.sum("reached"), F.lit(0)).alias("attempted"))
+    if receipts is None:
+        totals = totals.withColumns({"sent": F.lit(0).cast("long"), "failed": F.lit(0).cast("long")})
+    else:
+        known = receipts.filter((F.col("channel") != "social_dm") & F.col("ok").isNotNull()).select("seq", "customer_id", "channel", "ok") \
+            .join(pairs, ["seq", "channel"], "left_semi").join(reachable(customers), ["customer_id", "channel"], "left_semi")
+        reported = known.groupBy("seq").agg(F.count_if("ok").alias("sent"), F.count_if(~F.col("ok")).alias("failed"))
+        totals = totals.join(reported, "seq", "left").na.fill(0, ["sent", "failed"])
+    return totals.select("seq", "attempted", "sent", (F.col("attempted") - F.col("sent") - F.col("failed")).alias("queued"),
+                         "failed", F.lit("completed").alias("status"))
+
+
 def campaign_history(manual: DataFrame, announced: DataFrame, limit: int = 50) -> DataFrame:
     """The latest campaigns with their show's title (null for manual blasts)."""
     m = manual.filter(F.col("outcome") == "accepted").select(
@@ -207,16 +228,17 @@ def campaign_history(manual: DataFrame, announced: DataFrame, limit: int = 50) -
     return out.select("seq", "title", "event_title", "channels", "status", "created_at", "position")
 
 
-def campaign_messages(outbox: DataFrame, customers: DataFrame, limit: int = 300) -> DataFrame:
+def campaign_messages(channels: DataFrame, customers: DataFrame, limit: int = 300) -> DataFrame:
     """The latest delivery rows of each campaign with the customer's name and email.
 
-    All rows of a campaign share one time, so the order is customer id descending, then
-    channel; the per-campaign limit is applied before the shuffle.
+    All rows of a campaign share one time, so the order is customer id descending, then channel. No campaign
+    shows more than the last `limit` customers of a channel, so only these meet the campaigns.
     """
-    ranked = with_group_position(outbox, ["seq"], [F.desc("customer_id"), F.asc("channel")], limit=limit)
-    cust = customers.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email")
-    return ranked.join(cust, "customer_id", "left").select(
-        "seq", "customer_id", "channel", "destination", "first_name", "last_name", "email", "position")
+    last = F.broadcast(with_group_position(reachable(customers), ["channel"], [F.desc("customer_id")], limit=limit, name="nth")
+                       .join(customers.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email"), "customer_id"))
+    ranked = with_group_position(channels.select("seq", "channel").join(last, "channel"), ["seq"],
+                                 [F.desc("customer_id"), F.asc("channel")], limit=limit)
+    return ranked.select("seq", "customer_id", "channel", "destination", "first_name", "last_name", "email", "position")
 
 
 # ---------------------------------------------------------------- re-engagement
@@ -420,26 +442,21 @@ def run_campaign_history(spark, location: str) -> DataFrame:
 
 def run_campaign_messages(spark, location: str) -> DataFrame:
     t = TableSet(spark, location)
-    return campaign_messages(expand_audience(all_campaign_channels(t), t["crm_customers"]), t["crm_customers"])
+    return campaign_messages(all_campaign_channels(t), t["crm_customers"])
 
 
 def run_event_campaign_fanout(spark, location: str) -> DataFrame:
-    """Totals per show announcement: with no receipts every outbox row is queued."""
+    """Totals per show announcement: with no receipts every delivery is queued."""
     t = TableSet(spark, location)
-    reqs = t["api_requests"]
-    announced = event_campaigns(event_inserts(reqs))
-    outbox = expand_audience(campaign_channels(None, announced), t["crm_customers"])
-    return campaign_totals(announced.select("seq"), record_deliveries(outbox, None)).select(
-        "seq", "attempted", "sent", "queued", "failed", "status")
+    announced = event_campaigns(event_inserts(t["api_requests"]))
+    return count_deliveries(campaign_channels(None, announced), t["crm_customers"])
 
 
 def run_manual_blast_campaigns(spark, location: str) -> DataFrame:
-    """Outcome, channels and counts per blast request: with no receipts every outbox row is queued."""
+    """Outcome, channels and counts per blast request: with no receipts every delivery is queued."""
     t = TableSet(spark, location)
     manual = manual_campaigns(t["api_requests"])
-    outbox = expand_audience(campaign_channels(manual, None), t["crm_customers"])
-    totals = campaign_totals(manual.filter(F.col("outcome") == "accepted").select("seq"),
-                             record_deliveries(outbox, None))
+    totals = count_deliveries(campaign_channels(manual, None), t["crm_customers"])
     return manual.join(totals.select("seq", "attempted", "queued"), "seq", "left").select(
         "seq", "outcome", "channels", F.coalesce("attempted", F.lit(0)).cast("long").alias("attempted"),
         F.coalesce("queued", F.lit(0)).cast("long").alias("queued"),

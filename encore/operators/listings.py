@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import DEFAULT_NOW, like_pattern_ascii_ci, ts_lit, utc_today
 from encore.functions.positions import with_group_position, with_position
-from encore.operators.reports import confirmed, distinct_bookings, dormant_customers
+from encore.operators.reports import confirmed, distinct_bookings, dormant
 from encore.sources.tables import TableSet
 
 LIVE_BOOKING_STATUSES = ("hold", "pending_payment", "paid", "confirmed")
@@ -173,8 +173,7 @@ def apply_cooldown(candidates: DataFrame, outreach: DataFrame, now: datetime = D
 
 def outreach_cooldown(customers: DataFrame, bookings: DataFrame, outreach: DataFrame,
                       now: datetime = DEFAULT_NOW, days: int = 7) -> DataFrame:
-    dormant = dormant_customers(customers, bookings, now)
-    return apply_cooldown(dormant, outreach, now, days).select("id", "first_name", "email", "days_since")
+    return apply_cooldown(dormant(customers, bookings, now), outreach, now, days).select("id", "first_name", "email", "days_since")
 
 
 OUTREACH_COOLDOWN_SQL = """

@@ -145,7 +145,7 @@ def run_recent_preferences(spark, location: str) -> DataFrame:
 
 def run_event_leaderboards(spark, location: str) -> DataFrame:
     t = TableSet(spark, location)
-    return event_leaderboards(reports.promoter_scorecard(t["crm_events"], t["crm_bookings"], t["crm_reservations"],
+    return event_leaderboards(reports.promoter_scores(t["crm_events"], t["crm_bookings"], t["crm_reservations"],
                                                          t["crm_promoters"]))
 
 

@@ -372,8 +372,7 @@ FROM c
 """
 
 
-def promoter_scorecard(events: DataFrame, bookings: DataFrame, reservations: DataFrame,
-                       promoters: DataFrame) -> DataFrame:
+def promoter_scores(events: DataFrame, bookings: DataFrame, reservations: DataFrame, promoters: DataFrame) -> DataFrame:
     """Per show and promoter: referred tickets and revenue, table reservations credited by
     date, guests and a performance score (tickets + 4 x reservations).
 
@@ -402,11 +401,17 @@ def promoter_scorecard(events: DataFrame, bookings: DataFrame, reservations: Dat
         .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                for c in ("tickets_sold", "ticket_revenue_cents", "table_reservations", "table_guests")])
     )
-    scored = (
+    return (
         both.join(pr, "promoter_id")
         .join(ev, "event_id")
         .withColumn("performance_score", F.col("tickets_sold") + 4 * F.col("table_reservations"))
     )
+
+
+def promoter_scorecard(events: DataFrame, bookings: DataFrame, reservations: DataFrame,
+                       promoters: DataFrame) -> DataFrame:
+    """The `promoter_scores` as a numbered list, latest show first, best promoter first."""
+    scored = promoter_scores(events, bookings, reservations, promoters)
     out = with_position(scored, [F.desc("event_date"), F.desc("performance_score"), F.asc("promoter_name"),
                                  F.asc("promoter_id"), F.asc("event_id")])
     return out.select("event_id", "event_title", "event_date", "venue", "promoter_id", "promoter_name",
@@ -438,18 +443,22 @@ FROM s ORDER BY position
 """
 
 
-def dormant_customers(customers: DataFrame, bookings: DataFrame, now: datetime = DEFAULT_NOW,
-                      days: int = 30) -> DataFrame:
+def dormant(customers: DataFrame, bookings: DataFrame, now: datetime = DEFAULT_NOW, days: int = 30) -> DataFrame:
     """Customers with no confirmed booking, or whose last one is more than `days` whole days old."""
     last = confirmed(bookings).groupBy("customer_id").agg(F.max("booking_date").alias("last_booking_date"))
     joined = customers.select("id", "first_name", "email", "phone").join(
         last, customers["id"] == last["customer_id"], "left"
     ).drop("customer_id")
     since = F.timestamp_diff("DAY", F.col("last_booking_date"), ts_lit(now)).cast("int")
-    dormant = joined.withColumn("days_since", since).filter(
+    return joined.withColumn("days_since", since).filter(
         F.col("last_booking_date").isNull() | (F.col("days_since") > days)
     )
-    return with_position(dormant, [F.desc_nulls_last("days_since"), F.asc("id")])
+
+
+def dormant_customers(customers: DataFrame, bookings: DataFrame, now: datetime = DEFAULT_NOW,
+                      days: int = 30) -> DataFrame:
+    """The `dormant` customers as a numbered list, longest away first."""
+    return with_position(dormant(customers, bookings, now, days), [F.desc_nulls_last("days_since"), F.asc("id")])
 
 
 DORMANT_CUSTOMERS_SQL = """
