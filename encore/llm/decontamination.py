@@ -136,12 +136,11 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, part_words: int = PAR
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
         return pd.Series([cut_words(text, found) for text, found in zip(texts, hits)], dtype=object)
 
-    rows = docs
-    for index in _parts(benchmark, part_words):
-        text = rows["text"].cast("binary")
-        found = _scanner(docs.sparkSession, index)(text)
-        rows = rows.withColumn("text", cut(text, found["hits"]))
-    return rows
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.array().cast("array<int>").alias("hits"))
+    text = F.col("row.text").cast("binary")
+    for index in _parts(benchmark, part_words):  # passages of different parts may overlap, so all are found before any is cut
+        rows = rows.withColumn("hits", F.array_union("hits", _scanner(docs.sparkSession, index)(text)["hits"]))
+    return rows.select(F.col("row").withField("text", cut(text, F.array_sort("hits"))).alias("row")).select("row.*")
 
 
 def cut_words(text: bytes | None, hits: list[int]) -> str | None:
@@ -149,12 +148,12 @@ def cut_words(text: bytes | None, hits: list[int]) -> str | None:
     if text is None:
         return None
     spans = [m.span() for m in word_spans(text)] if len(hits) else []
-    kept, at = [], 0
+    kept, at, last = [], 0, -2
     for number in hits:
         start, end = spans[number]
-        if number - 1 not in hits:
+        if number != last + 1:
             kept.append(text[at:start])
-        at = end
+        at, last = end, number
     return b"".join([*kept, text[at:]]).decode()
 
 

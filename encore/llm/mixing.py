@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from encore.llm.text import as_rows, documents, text_hash
+from encore.llm.text import documents, numbered_copies
 from encore.sources.tables import ensure_checkpoint_dir
 
 #: Weights of the sources in code point order, repeating.
@@ -49,17 +50,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs:
 
 
 def schedule(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int = EPOCHS, seed: int = 1) -> DataFrame:
-    """One row per document: doc_id, text_hash, size (words), source_size, target, finish (virtual time
+    """One row per document: doc_id, row_hash, size (words), source_size, target, finish (virtual time
     of the document's first turn), lap (time between its turns) and copies (how often the mix takes it).
 
     A null text has no words; a document without words is never taken. Null is a source of its own.
-    Equal rows share one place in the order and are taken equally often. The order depends only on the
-    rows and the seed, so a rerun gives the same mix.
+    Equal rows have places of their own in the order. It depends only on the rows and the seed, so a
+    rerun gives the same mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", "source", size.alias("size"), text_hash(docs).alias("text_hash")) \
-        .withColumn("turn", F.xxhash64(F.lit(seed), "text_hash")) \
+    rows = numbered_copies(docs.select("doc_id", "source", size.alias("size"), _row_hash(docs).alias("row_hash"))) \
+        .withColumn("turn", F.xxhash64(F.lit(seed), "row_hash", "copy")) \
         .withColumn("slice", F.shiftrightunsigned("turn", 64 - SLICES.bit_length() + 1)).checkpoint()
 
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("sent"))
@@ -68,12 +69,12 @@ def schedule(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int =
     queues = slices.join(source_targets(rows, weights, epochs).withColumnRenamed("source", "s"),
                          F.col("source").eqNullSafe(F.col("s"))).drop("s")
     queues = queues.withColumnsRenamed({"source": "s", "slice": "i"})
-    in_slice = Window.partitionBy("source", "slice").orderBy("turn")  # equal rows share their sum
+    in_slice = Window.partitionBy("source", "slice").orderBy("turn")
     queued = rows.withColumn("within", F.sum("size").over(in_slice)) \
         .join(queues, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("i"))) \
         .withColumn("finish", F.try_divide(F.col("sent") + F.col("within"), F.col("target"))) \
         .withColumn("lap", F.try_divide("source_size", "target")) \
-        .select("doc_id", "text_hash", "size", "source_size", "target", "finish", "lap").checkpoint()
+        .select("doc_id", "row_hash", "size", "source_size", "target", "finish", "lap").checkpoint()
 
     end = _closing_time(queued, epochs)
     turns = F.filter(_finish_times(epochs), lambda time: time <= end)
@@ -100,13 +101,18 @@ def _closing_time(queued: DataFrame, epochs: int) -> float:
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int = EPOCHS, seed: int = 1) -> DataFrame:
     """The documents the mix takes, repeated as often as it takes them and sorted by finish time."""
-    taken = schedule(docs, weights, epochs, seed).filter("copies > 0") \
-        .select("doc_id", "text_hash", "finish", "lap", "copies").distinct() \
-        .withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    rows = as_rows(docs)
-    return rows.join(taken, rows["doc_id"].eqNullSafe(taken["id"]) & (rows["text_hash"] == taken["hash"])) \
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))) \
-        .sort(F.col("finish") + F.col("turn") * F.col("lap"), "text_hash").select("row.*")
+    turns = schedule(docs, weights, epochs, seed).filter("copies > 0") \
+        .select("doc_id", "row_hash", "finish", "lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn")) \
+        .select(F.col("doc_id").alias("id"), F.col("row_hash").alias("hash"), (F.col("finish") + F.col("turn") * F.col("lap")).alias("time"))
+    rows = docs.select(docs["doc_id"], _row_hash(docs).alias("row_hash"), F.struct(*[docs[c] for c in docs.columns]).alias("row")) \
+        .groupBy("doc_id", "row_hash").agg(F.first("row").alias("row"))  # equal rows, each with turns of its own
+    return rows.join(turns, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("hash"))) \
+        .sort("time", "row_hash").select("row.*")
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    """Names a document, with its doc_id; maps can't be hashed and don't count."""
+    return F.xxhash64(*[docs[column.name] for column in docs.schema if not isinstance(column.dataType, MapType)])
 
 
 def run_source_mixing(spark: SparkSession, location: str) -> DataFrame:

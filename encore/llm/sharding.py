@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.text import documents, text_hash
+from encore.llm.text import documents, numbered_copies, text_hash
 from encore.sources.tables import work_dir
 
 SLOTS = 4096
@@ -20,14 +20,14 @@ SHARDS = 8
 def records(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     """doc_id, text_hash, size (UTF-8 bytes of the text and one more), text_crc32 and virtual_slot of each row.
 
-    A null text counts as an empty one. The slot depends on doc_id and text, so neither null ids nor
-    copies of a text crowd into one slot.
+    A null text counts as an empty one. The slot depends on doc_id, text and the number among equal rows, so
+    neither null ids nor copies crowd into one slot.
     """
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
+    rows = docs.select(
         "doc_id", text_hash(docs).alias("text_hash"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32")
-    ).withColumn("virtual_slot", F.pmod(F.xxhash64("text_hash"), F.lit(slots)))
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    return numbered_copies(rows).withColumn("virtual_slot", F.pmod(F.xxhash64("text_hash", "copy"), F.lit(slots)))
 
 
 def slot_sizes(rows: DataFrame) -> DataFrame:
@@ -90,9 +90,9 @@ def place(rows: DataFrame, slot_map: DataFrame) -> DataFrame:
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = slot_sizes(rows).join(slot_map, "virtual_slot") \
         .select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("virtual_slot").orderBy("text_hash", "doc_id")
+    inside = Window.partitionBy("virtual_slot").orderBy("text_hash", "doc_id", "copy")
     return rows.withColumn("inside", F.row_number().over(inside) - 1).join(starts, "virtual_slot") \
-        .withColumn("slot", F.col("start") + F.col("inside")).drop("start", "inside")
+        .withColumn("slot", F.col("start") + F.col("inside")).drop("start", "inside", "copy")
 
 
 def run_sharding(spark: SparkSession, location: str, shards: int = SHARDS) -> DataFrame:

@@ -46,3 +46,19 @@ def as_rows(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, row): the documents with all their columns folded into `row`, so
     that columns an operator adds cannot clash with theirs."""
     return docs.select(docs["doc_id"], text_hash(docs).alias("text_hash"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+
+
+#: Equal rows that one task numbers.
+_RUN = 100_000
+
+
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """The rows with `copy` = 1, 2, ... for those that are equal, so that copies can be told apart.
+
+    Copies are counted before the shuffle and then numbered in runs of limited length, so that a row
+    repeated very often takes many tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copy"))
+    runs = counted.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("copy") - 1) / _RUN))).alias("run"))
+    last = F.least(F.col("copy"), (F.col("run") + 1) * _RUN)
+    return runs.repartition(*rows.columns, "run").select(*rows.columns, F.explode(F.sequence(F.col("run") * _RUN + 1, last)).alias("copy"))
