@@ -95,12 +95,23 @@ AP_OUTREACH_MESSAGES = _struct(
     ("body", S), ("provider_message_id", S), ("status", S), ("metadata", S), ("created_at", T),
 )
 
+AP_PAYMENT_EVENTS = _struct(
+    ("id", S), ("event_type", S), ("booking_id", S), ("payment_intent_id", S), ("amount_cents", L), ("occurred_at", T),
+    ("received_at", T),
+)
+
+AP_DELIVERY_RECEIPTS = _struct(
+    ("seq", L), ("provider_message_id", S), ("status", S), ("error_message", S), ("occurred_at", T), ("received_at", T),
+)
+
 API_REQUESTS = _struct(
     ("seq", L), ("received_at", T), ("method", S), ("path", S), ("client_key", S), ("content_type", S),
     ("body", S),
 )
 
 SCHEMAS = {
+    "ap_payment_events": AP_PAYMENT_EVENTS,
+    "ap_delivery_receipts": AP_DELIVERY_RECEIPTS,
     "crm_customers": CRM_CUSTOMERS,
     "crm_events": CRM_EVENTS,
     "crm_bookings": CRM_BOOKINGS,
