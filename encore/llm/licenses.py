@@ -93,7 +93,7 @@ def canonical(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(text, " neither the name of (?:[^ ]+ ){1,20}?nor the names of ", " neither the name nor the names of "))
+    return F.trim(F.regexp_replace(text, " neither the name of .*?nor the names of ", " neither the name nor the names of "))
 
 
 def known_digests(texts: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ MIN_SITES = 10
 MIN_SOURCES = 5
 #: Estimates this far from the threshold, as a share of it, are trusted; a sketch errs by about 2%.
 MARGIN = 0.2
+#: The documents that have a line are looked up in so many shares, as a line may stand in a third of them.
+SHARES = 16
 
 
 def _line_hash(line: Column) -> Column:
@@ -39,7 +41,8 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"))
     sure = sites.filter(F.col("sites") > min_sites * (1 + MARGIN)).select("line")
     unsure = sites.filter(F.col("sites").between(min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)))
-    counted = lines.join(unsure, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("sites"))
+    pairs = lines.filter("site IS NOT NULL").select("line", "site").distinct()  # of a frequent line, one row for each site is left
+    counted = pairs.join(unsure, "line", "left_semi").groupBy("line").agg(F.count("site").alias("sites"))
     return sure.unionAll(counted.filter(F.col("sites") >= min_sites).select("line"))
 
 
@@ -52,7 +55,8 @@ def remove_boilerplate(docs: DataFrame, site: str, min_sites: int = MIN_SITES) -
     """
     rows = as_rows(docs.select("doc_id", "text", F.col(site).alias("site")))
     lines = _lines(rows)
-    found = lines.join(widespread_lines(lines, min_sites), "line", "left_semi") \
+    boilerplate = widespread_lines(lines, min_sites).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    found = lines.withColumn("share", F.pmod("text_hash", F.lit(SHARES))).join(boilerplate, ["line", "share"], "left_semi") \
         .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("boilerplate")) \
         .withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     text = F.split("row.text", "\n")
@@ -68,6 +72,7 @@ def run_line_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the lines that stand in `MIN_SOURCES` or more sources.
 
     The threshold is low because one large source can hold most documents of a shared passage, which then
-    stands in few others.
+    stands in few others. Documents whose every line stands in so many sources lose their whole text; on
+    invented prose with many copies these are about one in a hundred.
     """
     return remove_boilerplate(documents(spark, location), "source", MIN_SOURCES)

@@ -36,8 +36,6 @@ _HEAD = np.dtype([("count", "<u2"), ("exceptions", "<u2"), ("minimum", "<u4"), (
 _CACHED_WORDS = 600_000
 #: No token of a byte-level vocabulary with the usual split pattern reaches across such a place.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
-#: In other texts each space begins a word.
-_UNUSUAL = re.compile(r"^ |\s | $")
 #: The characters by which byte-level vocabularies write bytes: printable ones stand for themselves, the others
 #: for those from 256 on, in order.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -87,8 +85,7 @@ class WordTokenizer(dict):
     """Encodes whole texts with a byte-level tokenizer, and maps each word it has met to its ids.
 
     Text is cut before single spaces between words, where such a tokenizer never joins anything, so
-    the ids are those of the whole text. The table's words lack that space; those that have none before
-    them, as the first of a text, begin with a zero instead. A word met for the first time is cut further,
+    the ids are those of the whole text. `_key` says how the table names its words. A word met for the first time is cut further,
     at a line break and before the signs that end it, as its parts are more likely known. A text that names
     a special token is encoded in one piece, and the name becomes that token's id, as the tokenizer has it. As
     the value of a broadcast variable the table lives as long as the worker process and serves all its tasks.
@@ -101,17 +98,19 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if word in self.earlier:
             ids = self.earlier[word]
+        elif word in ("", "\0") or word[0].isspace():
+            raise KeyError("a space before white space")
         elif word.isalpha():  # one unit for the tokenizer's model, which takes half the time alone
             written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
             ids = array("I", [unit.id for unit in self.tokenizer.model.tokenize(_SPACE_SIGN + written)]).tobytes()
         else:
-            text = word[1:] if word[:1] == "\0" else " " + word
+            text = word[1:] if word[0] == "\0" else " " + word
             before, line_break, after = text.partition("\n")
             stem = text.rstrip(_SIGNS)
             if line_break and before and after and not (before[-1].isspace() or after[0].isspace()):
-                return self[_key(before)] + self["\0\n"] + self["\0" + after]  # such pairs seldom come back
+                return self[_key(before)] + self[_key(line_break)] + self[_key(after)]  # such pairs seldom come back
             if len(stem) < len(text) and stem[-1:].isalpha():
-                ids = self[_key(stem)] + self["\0" + text[len(stem):]]
+                ids = self[_key(stem)] + self[_key(text[len(stem):])]
             else:
                 ids = self._encoded(text)
         self[word] = ids
@@ -126,22 +125,22 @@ class WordTokenizer(dict):
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.whole = ["\0", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
-        if any(name in text for name in self.whole):
+        if not text or any(name in text for name in self.whole):
             return np.frombuffer(self._encoded(text), dtype=np.uint32)
         if len(self) > _CACHED_WORDS:
             self.earlier = dict(self)
             self.clear()
-        if _UNUSUAL.search(text):
-            words = list(map(_key, _WORD_START.split(text)))
-        else:
-            words = text.split(" ")
-            words[0] = "\0" + words[0]
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.uint32)
+        first, *words = text.split(" ")
+        try:
+            ids = b"".join(map(self.__getitem__, [_key(first), *words]))
+        except KeyError:  # white space side by side is joined with each other
+            ids = b"".join([self["\0" + part] for part in _WORD_START.split(text)])
+        return np.frombuffer(ids, dtype=np.uint32)
 
 
 def _key(text: str) -> str:
-    """A word's name in the table."""
-    return text[1:] if text[:1] == " " else "\0" + text
+    """A word's name in the table: without the single space before it, or with a zero where there is none."""
+    return text[1:] if text[:1] == " " and text[1:2].strip() else "\0" + text
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:

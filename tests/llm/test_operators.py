@@ -12,8 +12,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from encore.functions import components
 from encore.llm import (
-    components, decontamination, language_model, licenses, line_dedup, mixing, ngram_trie, quality, search, sharding, simhash,
+    decontamination, language_model, licenses, line_dedup, mixing, ngram_trie, quality, search, sharding, simhash,
     token_files,
 )
 
@@ -130,6 +131,9 @@ def test_token_files_round_trip(spark, docs, empty):
     words = token_files.WordTokenizer(plain.to_str())
     for text in ("a<|endoftext|> b", "<|endoftext|>", "one.\nTwo's $$$ x\n\ny", "1st,  2nd; né.\n", " a\n b\t. c_d?! ", "中文 word…"):
         assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    signs = np.array(["a", "Bé", "'s", " ", " ", "  ", "\n", "\t", ".", "$", "7", "\u0301", "中", "\0", "\x0b", "\u3000", "\xa0", "½"])
+    for text in map("".join, (np.random.default_rng(i).choice(signs, 1 + i % 9) for i in range(5000))):
+        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
     rng = np.random.default_rng(3)
     for size in (1, 2, 1023, 1024, 5000):
         for top in (1, 2 ** 16, 2 ** 32):
@@ -145,6 +149,20 @@ def test_line_dedup(spark, empty):
     assert line_dedup.remove_boilerplate(empty, "source").count() == 0
 
 
+def test_boilerplate_equals_plain_counts(spark):
+    """Random lines, one of them in every document, with missing sites."""
+    rng = np.random.default_rng(8)
+    rows = [(i, "\n".join(["everywhere", *(f" line {int(k)} " for k in rng.geometric(0.03, 8)), ""]), None if i % 7 == 0 else f"s{i % 23}") for i in range(600)]
+    sites = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    gone = {line for line, found in sites.items() if line and len(found - {None}) >= 10}
+    got = by_id(line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, site string"), "site").collect())
+    assert 5 < len(gone) < len(sites) - 5
+    assert {i: r.text for i, r in got.items()} == {i: "\n".join(x for x in text.split("\n") if x.strip() not in gone) for i, text, _ in rows}
+
+
 def test_passages_mostly_in_one_source(spark, tmp_path):
     """Twenty documents share each passage, 12 to 16 of them in one source; a copied document is in three sources."""
     rows = [(100 * p + i, f"own {p} {i}\nshared passage {p}", "large" if i < 12 + p else f"s{i}") for p in range(5) for i in range(20)]
@@ -182,6 +200,16 @@ def test_licence_files(spark):
     assert {r.doc_id: r.license for r in found.filter("whole_text").collect()} == want
 
 
+def test_long_holder_names(spark):
+    """The clause that protects a holder's name, whatever its length. The holder is made up."""
+    text = licenses.TEXTS["BSD-3-Clause"]
+    start = text.lower().index("neither the name of") + len("neither the name of")
+    end = text.lower().index("nor the names of")
+    rows = [(n, f"{text[:start]} {'Example Institute of Long Names and ' * n}Others {text[end:]}") for n in (0, 1, 30)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_texts(spark))
+    assert {(r.doc_id, r.license) for r in found.filter("whole_text").collect()} == {(n, "BSD-3-Clause") for n in (0, 1, 30)}
+
+
 def test_licence_headers(spark):
     apache = """# Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License.
