@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import campaigns, profiles, reports
+from encore.operators import campaigns, drafts, ingest, listings, profiles, reports
 from encore.sources.tables import TableSet
 
 
@@ -58,3 +58,59 @@ def test_campaign_history(spark, sf001):
     got = campaigns.run_campaign_history(spark, sf001).orderBy("position").collect()
     assert [(r.seq, r.title, r.event_title, r.channels) for r in got] == rows[:50]
     assert all(r.created_at == received[r.seq] and r.status == "completed" for r in got)
+
+
+def test_recent_preferences(spark, sf001):
+    by_email = defaultdict(list)
+    for r in ingest.run_preference_ingest(spark, sf001).collect():
+        by_email[r.email].append((r.created_at, r.seq, r.preferred_drinks, r.preferred_venue_types))
+    want = {(email, *row, i) for email, rows in by_email.items() for i, row in enumerate(sorted(rows, reverse=True)[:10], 1)}
+    got = profiles.run_recent_preferences(spark, sf001).collect()
+    assert len(got) == len(want)
+    assert {(r.email, r.created_at, r.seq, r.preferred_drinks, r.preferred_venue_types, r.position) for r in got} == want
+
+
+def test_reengagement_copy_and_prompts(spark, sf001):
+    targets = {r.id: r for r in listings.run_outreach_cooldown(spark, sf001).collect()}
+    people = {r.id: r for r in TableSet(spark, sf001)["crm_customers"].collect()}
+    shows = listings.run_upcoming_events(spark, sf001).orderBy("position").take(4)
+    titles = defaultdict(list)
+    for r in listings.run_recent_attended_titles(spark, sf001).orderBy("position").collect():
+        titles[r.customer_id].append(r.title)
+
+    copy = campaigns.run_reengagement_copy(spark, sf001).collect()
+    assert {r.customer_id for r in copy} == set(targets) and len(copy) == len(targets)
+    for r in copy:
+        assert (r.first_name, r.featured_event_ids, r.lead_event_id) == (targets[r.customer_id].first_name, [e.id for e in shows[:3]], shows[0].id)
+        assert all(e.title in r.email_body and f"${e.ticket_price_cents / 100:.2f}" in r.email_body.replace(",", "") for e in shows[:3])
+        assert all((r.first_name or "") in text for text in (r.email_subject + r.email_body, r.sms, r.social_dm))
+        assert shows[0].title in r.sms and shows[0].title in r.social_dm
+
+    prompts = campaigns.run_reengagement_prompts(spark, sf001).collect()
+    assert len(prompts) == len(targets)
+    for r in prompts:
+        days, person = targets[r.customer_id].days_since, people[r.customer_id]
+        assert (r.vip_status, r.days_since) == (person.vip_status, "never" if days is None else str(days))
+        assert (r.recent_titles, r.total_spent_cents) == (titles[r.customer_id], person.total_spent_cents or 0)
+        assert r.upcoming_titles == [e.title for e in shows] and all(title in r.prompt for title in (*r.recent_titles, *r.upcoming_titles))
+
+
+def test_outreach_follows_consent(spark, sf001):
+    people = {r.id: r for r in TableSet(spark, sf001)["crm_customers"].collect()}
+    copy = campaigns.run_reengagement_copy(spark, sf001).persist()
+    want = set()
+    for r in copy.collect():
+        p = people[r.customer_id]
+        for channel, given, consent in (("email", p.email, p.email_opt_in), ("sms", p.phone, p.sms_opt_in), ("social_dm", "always", p.social_opt_in)):
+            if given:
+                want.add((r.customer_id, channel, consent is not False, "queued" if consent is not False else None))
+    got = campaigns.reengagement_outreach(copy, TableSet(spark, sf001)["crm_customers"], None).collect()
+    assert len(got) == len(want) and {(r.customer_id, r.channel, r.consented, r.status) for r in got} == want
+
+
+def test_outbound_log_has_the_released_tasks(spark, sf001):
+    all_tasks = drafts.all_tasks(TableSet(spark, sf001), enabled=True, min_confidence=0.5)
+    tasks = all_tasks.collect()
+    want = {(r.agent_name, r.source_key, r.contact_id, r.body) for r in tasks if r.status == "sent" and r.channel == "sms"}
+    got = drafts.outbound_messages(all_tasks).collect()
+    assert 0 < len(got) == len(want) and {(r.agent_name, r.source_key, r.contact_id, r.body) for r in got} == want
