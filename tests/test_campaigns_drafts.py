@@ -1,6 +1,7 @@
 """Campaign shaping, fan-out, delivery counters, re-engagement copy and draft gating."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -62,6 +63,25 @@ def test_audience_needs_consent_and_destination_and_salting_changes_nothing(spar
     assert salted == got
 
 
+def _outbox_and_receipts(spark):
+    channels = spark.createDataFrame([(1, "email", "Hello"), (2, "sms", "Hi")], "seq long, channel string, preview string")
+    outbox = campaigns.expand_audience(channels, _people(spark), campaigns.delivery_buckets(channels, _people(spark)))
+    # made-up receipts: everything arrived
+    return channels, outbox, outbox.select("seq", "customer_id", "channel", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
+
+
+def _moved_by(df):
+    """The first column by which each shuffle of the plan deals its rows."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_counted_receipts_stay_with_their_customers(spark):
+    channels, _, receipts = _outbox_and_receipts(spark)
+    totals = campaigns.count_deliveries(channels, _people(spark), receipts)
+    assert _moved_by(totals).count("customer_id") == 2  # the customers of the receipts and those they are looked up in
+    assert {(r.seq, r.attempted, r.sent) for r in totals.collect()} == {(1, 1, 1), (2, 2, 2)}
+
+
 def test_delivery_counters_add_up(spark):
     rows = [request(1, "/admin/api/blasts", {"title": "T", "body": "B"}),
             request(2, "/admin/api/blasts", {"title": "T", "body": "B", "channels": ["fax"]})]
