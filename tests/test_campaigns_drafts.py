@@ -75,6 +75,13 @@ def _moved_by(df):
     return re.findall(r"Exchange hashpartitioning\((\w+)", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_recorded_deliveries_stay_with_their_customers(spark):
+    _, outbox, receipts = _outbox_and_receipts(spark)
+    messages = campaigns.record_deliveries(outbox, receipts)
+    assert _moved_by(messages) == ["customer_id", "customer_id"]  # the customers of the outbox and of the receipts
+    assert {r.status for r in messages.collect()} == {"sent"} and messages.count() == outbox.count()
+
+
 def test_counted_receipts_stay_with_their_customers(spark):
     channels, _, receipts = _outbox_and_receipts(spark)
     totals = campaigns.count_deliveries(channels, _people(spark), receipts)
