@@ -89,6 +89,13 @@ def test_counted_receipts_stay_with_their_customers(spark):
     assert {(r.seq, r.attempted, r.sent) for r in totals.collect()} == {(1, 1, 1), (2, 2, 2)}
 
 
+def test_outbox_is_made_in_many_parts(spark):
+    channels = spark.createDataFrame([(1, "sms", "Hi")], "seq long, channel string, preview string").coalesce(1)
+    people = customers_df(spark, [(i, "A", "", "", "+1555", 0) for i in range(50)]).coalesce(1)
+    outbox = campaigns.expand_audience(channels, people)
+    assert outbox.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_delivery_counters_add_up(spark):
     rows = [request(1, "/admin/api/blasts", {"title": "T", "body": "B"}),
             request(2, "/admin/api/blasts", {"title": "T", "body": "B", "channels": ["fax"]})]
