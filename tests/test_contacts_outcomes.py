@@ -44,6 +44,12 @@ def test_contacts_get_no_show_when_none_is_coming(spark, tiny):
     assert {(r.event_id, r.genre_matches, r.venue_match) for r in rows} == {(None, 0, False)}
 
 
+def test_liked_shows_are_priced_in_parts_that_stay_apart(spark, tiny):
+    t = TableSet(spark, tiny)
+    plan = contacts.recommend_events(t["ap_contacts"], t["ap_events"])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_expired_holds_stay_expired(spark, tiny):
     bookings = TableSet(spark, tiny)["ap_bookings"]
     after = contacts.expired(bookings)
