@@ -59,7 +59,7 @@ def event_leaderboards(scorecard: DataFrame) -> DataFrame:
     fields = ["promoter_id", "promoter_name", "tickets_sold", "ticket_revenue_cents", "table_reservations",
               "table_guests", "performance_score"]
     return ranked.groupBy("event_id", "event_title", "event_date").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_o"), F.struct(*fields).alias("_r")))),
+        F.transform(F.sort_array(F.collect_list(F.struct(F.col("_o"), F.struct(*fields).alias("_r")))),
                     lambda s: s["_r"]).alias("promoters"))
 
 

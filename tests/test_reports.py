@@ -104,3 +104,19 @@ def test_scorecard_credits_reservations_to_every_show_on_the_date(spark):
     got = {r.event_id: r for r in reports.promoter_scorecard(events, bookings, reservations, promoters).collect()}
     assert got[1].tickets_sold == 2 and got[1].table_reservations == 2 and got[1].performance_score == 10
     assert got[2].tickets_sold == 0 and got[2].table_guests == 6 and got[2].performance_score == 8
+
+
+def _busy_day(spark, shows=40, promoters=40):
+    """Made-up tables with all shows and table reservations on one date."""
+    day = "date'2026-06-01'"
+    events = spark.range(shows).selectExpr("id", "'Show' AS title", f"{day} AS event_date", "'Hall' AS venue")
+    people = spark.range(promoters).selectExpr("id", "'P' AS name")
+    reservations = spark.range(promoters).selectExpr("id AS promoter_id", f"{day} AS reservation_date", "2 AS party_size")
+    bookings = _bookings(spark, [(1, 1, 1, 2, 500, "confirmed", None, 1)])
+    return [df.coalesce(1) for df in (events, bookings, reservations, people)]
+
+
+def test_scores_of_a_busy_day_are_made_in_many_tasks(spark):
+    scores = reports.promoter_scores(*_busy_day(spark))
+    assert scores.count() == 1600 and scores.select(F.spark_partition_id()).distinct().count() == 8
+    assert {r.performance_score for r in scores.collect()} == {4, 6}
