@@ -120,3 +120,9 @@ def test_scores_of_a_busy_day_are_made_in_many_tasks(spark):
     scores = reports.promoter_scores(*_busy_day(spark))
     assert scores.count() == 1600 and scores.select(F.spark_partition_id()).distinct().count() == 8
     assert {r.performance_score for r in scores.collect()} == {4, 6}
+
+
+def test_scorecard_of_a_busy_day_numbers_every_score(spark):
+    rows = reports.promoter_scorecard(*_busy_day(spark)).collect()
+    assert sorted(r.position for r in rows) == list(range(1, 1601))
+    assert min(rows, key=lambda r: r.position).performance_score == 6
