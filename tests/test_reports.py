@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from encore.functions import positions
 from encore.operators import reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_connect
@@ -126,3 +127,13 @@ def test_scorecard_of_a_busy_day_numbers_every_score(spark):
     rows = reports.promoter_scorecard(*_busy_day(spark)).collect()
     assert sorted(r.position for r in rows) == list(range(1, 1601))
     assert min(rows, key=lambda r: r.position).performance_score == 6
+
+
+def test_more_scores_are_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(positions, "ROWS_PER_PART", 100)
+    tables = _busy_day(spark)
+    assert reports.score_parts(tables[0], tables[2]) == 17
+    scored = reports.promoter_scorecard(*tables).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in scored.groupBy("part").count().collect()]
+    assert sum(sizes) == 1600 and len(sizes) > 12 and max(sizes) < 200
+    assert sorted(r.position for r in scored.collect()) == list(range(1, 1601))
